@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillroll.plans import insights as i
 from tillroll.plans import questions as q
 from tillroll.plans import rollups as r
 from tests.compare import assert_same_rows, duck
@@ -33,3 +34,20 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001, sql))
+
+
+INSIGHT_CASES = [
+    (i.promo_channel_discount, i.PROMO_CHANNEL_DISCOUNT_SQL),
+    (i.segment_effective_margin, i.SEGMENT_EFFECTIVE_MARGIN_SQL),
+    (i.segment_margin_at_risk, i.SEGMENT_MARGIN_AT_RISK_SQL),
+    (i.category_inventory_value, i.CATEGORY_INVENTORY_VALUE_SQL),
+    (i.category_locked_capital, i.CATEGORY_LOCKED_CAPITAL_SQL),
+    (i.monthly_stockout_traffic, i.MONTHLY_STOCKOUT_TRAFFIC_SQL),
+    (i.product_stockout_risk, i.PRODUCT_STOCKOUT_RISK_SQL),
+    (i.channel_customer_reorder, i.CHANNEL_CUSTOMER_REORDER_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", INSIGHT_CASES, ids=[c[0].__name__ for c in INSIGHT_CASES])
+def test_insight_matches_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck(sf001, sql))
