@@ -17,6 +17,9 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (seen ids, latest versions) lives in RocksDB on local
+    # disk rather than executor heap, and is checkpointed to shared storage.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -40,7 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
     for key, value in JOB_CONF.items():
-        if key.startswith("spark.sql."):
+        if key.startswith("spark.sql.") and "stateStore" not in key:
             spark.conf.set(key, value)
 
 
