@@ -17,6 +17,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tables_root() -> str:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")

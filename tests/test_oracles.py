@@ -32,8 +32,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duck(sf001, sql))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, tables_root, folder, job, sql):
+    root = f"{tables_root}/{folder}"
+    assert_same_rows(job(spark, root), duck(root, sql))
 
 
 INSIGHT_CASES = [
@@ -49,5 +51,7 @@ INSIGHT_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", INSIGHT_CASES, ids=[c[0].__name__ for c in INSIGHT_CASES])
-def test_insight_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duck(sf001, sql))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_insight_matches_reference_sql(spark, tables_root, folder, job, sql):
+    root = f"{tables_root}/{folder}"
+    assert_same_rows(job(spark, root), duck(root, sql))

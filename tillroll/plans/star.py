@@ -34,6 +34,7 @@ from tillroll.plans.rollups import (
     traffic_by_date,
     traffic_measures,
 )
+from tillroll.plans.sql_common import RESOLVED_ORDERS_CTE, RESOLVED_PRODUCTS_CTE, RESOLVED_ZIPS_CTE, with_ctes
 from tillroll.sources.sinks import write_table
 from tillroll.sources.tables import STAR_INPUTS, read_table
 
@@ -357,3 +358,86 @@ __all__ = [
     "raw_duplicate_audit",
     "star_schema_manifest",
 ]
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+DIM_PRODUCTS_SQL = with_ctes(RESOLVED_PRODUCTS_CTE) + """
+select product_id, product_name, category, segment, size, price, cogs from resolved_products
+"""
+
+DIM_PROMOTIONS_SQL = """
+select promo_id, promo_name, promo_type, discount_value, start_date, end_date, applicable_category, promo_channel,
+       stackable, min_order_value
+from (select *, row_number() over (partition by promo_id order by start_date, end_date, promo_name nulls first,
+        promo_type nulls first, discount_value nulls first, applicable_category nulls first, promo_channel nulls first,
+        stackable nulls first, min_order_value nulls first) as rn from promotions) t
+where rn = 1
+"""
+
+DIM_CUSTOMERS_SQL = with_ctes(RESOLVED_ZIPS_CTE) + """
+select c.customer_id, c.zip, c.gender, c.age_group, c.acquisition_channel, c.signup_date, z.city, z.region, z.district
+from customers c left join resolved_zips z on c.zip = z.zip
+"""
+
+LOOKUP_SIDES_SQL = """
+, pay as (select order_id, sum(payment_value)::double as total_payment,
+                 coalesce(array_to_string(list_sort(list_distinct(list(payment_method)
+                     filter (where payment_method is not null and payment_method <> 'nan'))), ', '), '') as payment_method
+          from payments group by order_id)
+, ret as (select order_id, product_id, min(return_date) as return_date,
+                 arg_min(return_reason, return_id) filter (where return_reason is not null) as return_reason,
+                 sum(return_quantity)::double as return_quantity, sum(refund_amount)::double as refund_amount, 1 as is_returned
+          from product_returns group by order_id, product_id)
+, rev as (select order_id, product_id,
+                 arg_min(review_date, review_id) filter (where review_date is not null) as review_date,
+                 avg(rating) as rating,
+                 coalesce(array_to_string(list_sort(list_distinct(list(review_title)
+                     filter (where review_title is not null))), ', '), '') as review_title
+          from product_reviews group by order_id, product_id)
+"""
+
+FACT_TRANSACTIONS_SQL = with_ctes(RESOLVED_ORDERS_CTE) + LOOKUP_SIDES_SQL + """
+select l.order_id, l.product_id, l.quantity, l.unit_price, l.discount_amount, l.promo_id, l.promo_id_2,
+       o.customer_id, o.order_date, p.payment_method, p.total_payment, r.return_date, r.return_reason,
+       r.return_quantity, r.refund_amount, coalesce(r.is_returned, 0)::int as is_returned,
+       v.review_date, v.rating, v.review_title
+from order_lines l
+left join resolved_orders o on l.order_id = o.order_id
+left join pay p on l.order_id = p.order_id
+left join ret r on l.order_id = r.order_id and l.product_id = r.product_id
+left join rev v on l.order_id = v.order_id and l.product_id = v.product_id
+"""
+
+RESOLVED_DAILY_REVENUE_CTE = """
+resolved_daily as (
+  select store_id, "Date", Revenue, COGS
+  from (select *, row_number() over (partition by store_id, "Date" order by Revenue desc nulls last, COGS desc nulls last) as rn
+        from daily_revenue) t
+  where rn = 1)"""
+
+FACT_OPERATIONS_SQL = with_ctes(RESOLVED_DAILY_REVENUE_CTE) + """
+, t as (select date, coalesce(sum(sessions), 0)::bigint as sessions, coalesce(sum(unique_visitors), 0)::bigint as unique_visitors,
+               coalesce(sum(page_views), 0)::bigint as page_views, coalesce(sum(bounce_rate), 0)::double as bounce_rate,
+               coalesce(sum(avg_session_duration_sec), 0)::double as avg_session_duration_sec
+        from web_traffic group by date)
+, i as (select year, month, sum(stock_on_hand)::bigint as total_stock_on_hand, sum(units_received)::bigint as total_units_received,
+               sum(units_sold)::bigint as total_units_sold, avg(fill_rate) as avg_fill_rate, avg(days_of_supply) as avg_days_of_supply,
+               avg(sell_through_rate) as avg_sell_through_rate, sum(stockout_flag)::bigint as stockout_product_count,
+               sum(overstock_flag)::bigint as overstock_product_count, sum(reorder_flag)::bigint as reorder_product_count
+        from inventory_snapshots group by year, month)
+select d.store_id, d."Date", d.Revenue, d.COGS, t.sessions, t.unique_visitors, t.page_views, t.bounce_rate,
+       t.avg_session_duration_sec, i.total_stock_on_hand, i.total_units_received, i.total_units_sold, i.avg_fill_rate,
+       i.avg_days_of_supply, i.avg_sell_through_rate, i.stockout_product_count, i.overstock_product_count, i.reorder_product_count
+from resolved_daily d left join t on d."Date" = t.date
+left join i on year(d."Date") = i.year and month(d."Date") = i.month
+"""
+
+RAW_DUPLICATE_AUDIT_SQL = " union all ".join(
+    f"""select '{table}' as table_name, '{",".join(keys)}' as key_columns, count(*)::bigint as row_count,
+       (select count(*) from (select distinct {", ".join(keys)} from {table}))::bigint as distinct_keys,
+       (count(*) - (select count(*) from (select distinct {", ".join(keys)} from {table})))::bigint as extra_key_rows,
+       (count(*) - (select count(*) from (select distinct * from {table})))::bigint as exact_repeat_rows
+from {table}"""
+    for table, keys in RAW_KEYS
+)
