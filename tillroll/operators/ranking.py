@@ -1,9 +1,9 @@
 """Answer flags, positions and shares over grouped results.
 
 Grouped results are small (one row per segment, status, source...), but the
-flags are still found with a global aggregate joined back on the label
-instead of an unpartitioned window, so no step funnels rows through one
-partition before the aggregate has reduced them.
+flags and totals are still found with a global aggregate evaluated once as a
+scalar subquery instead of an unpartitioned window, so no step funnels rows
+through one partition before the aggregate has reduced them.
 """
 
 from __future__ import annotations
@@ -17,40 +17,31 @@ def flag_answer(df: DataFrame, metric: str, label: str, highest: bool = True, na
     """Mark exactly one row: the best metric, ties to the smallest label.
 
     Rows with a NULL metric are never the answer.  With no non-null metric
-    every row is False.
+    every row is False.  The best label is a scalar subquery (one global
+    aggregate, evaluated once), so no join is needed.
     """
     m = F.col(metric).cast("double")
     key = F.struct((-m if highest else m).alias("k"), F.col(label).alias("l"))
     best = (
         df.where(F.col(metric).isNotNull() & F.col(label).isNotNull())
         .agg(F.min(key).alias("b"))
-        .select(F.col("b.l").alias("_best"))
-    )
-    return (
-        df.join(F.broadcast(best), F.col(label) == F.col("_best"), "left")
-        .withColumn(name, F.coalesce(F.col("_best").isNotNull(), F.lit(False)))
-        .drop("_best")
+        .select(F.col("b.l"))
+        .scalar()
     )
+    return df.withColumn(name, F.coalesce(F.col(label) == best, F.lit(False)))
 
 
 def with_total_share(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add 100 * value / total over all rows, via a one-row total joined back."""
-    total = df.agg(F.sum(value).cast("double").alias("_total")).withColumn("_k", F.lit(1))
-    return (
-        df.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .withColumn(name, F.try_divide(F.col(value).cast("double") * 100.0, F.col("_total")))
-        .drop("_k", "_total")
-    )
+    """Add 100 * value / total over all rows; the total is a scalar subquery."""
+    total = df.agg(F.sum(value).cast("double")).scalar()
+    return df.withColumn(name, F.try_divide(F.col(value).cast("double") * 100.0, total))
 
 
 def with_constant(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast equi-join)."""
-    return (
-        df.withColumn("_k", F.lit(1))
-        .join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k")
-        .drop("_k")
-    )
+    """Attach the columns of a one-row aggregate to every row, as one scalar subquery."""
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols)).scalar()
+    return df.withColumn("_const", packed).select(*df.columns, *[F.col(f"_const.{c}").alias(c) for c in cols])
 
 
 def top_k(df: DataFrame, k: int, order: list, name: str = "position") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import clip
 from tillroll.plans import forecast_features as ff
 from tillroll.plans.forecast_features import DEFAULT, KEY, ForecastConfig
-from tillroll.session import checkpoint_root
+from tillroll.session import materialize
 from tillroll.sources.sinks import write_sorted_csv
 from tillroll.sources.tables import read_table
 
@@ -220,17 +220,6 @@ def _ensemble_prediction(train: DataFrame, score: DataFrame, target: str, member
     return out.select(KEY, "Date", total.alias(f"pred_{target}"))
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Materialise a table in the shared checkpoint folder to cut its lineage.
-
-    The model fits read the feature table many times; a reliable checkpoint
-    means a lost executor re-reads files instead of recomputing the whole
-    feature pipeline.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def learned_forecast(
     spark: SparkSession,
     series: DataFrame,
@@ -242,7 +231,7 @@ def learned_forecast(
     prepared = ff.prepare(series, cfg)
     table = ff.feature_table(spark, series, promotions, prepared, cfg)
     assembler = VectorAssembler(inputCols=[KEY, *ff.FEATURES], outputCol="features", handleInvalid="keep")
-    assembled = _stable(
+    assembled = materialize(
         assembler.transform(table.withColumn(KEY, F.col(KEY).cast("double")).where(F.col("is_train") | F.col("is_horizon")))
         .select(F.col(KEY).cast("bigint").alias(KEY), "Date", "features", *ff.TARGETS, "is_train", "is_horizon")
     )

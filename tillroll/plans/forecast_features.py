@@ -31,6 +31,7 @@ from tillroll.operators.timeseries import (
     lag_columns,
     trailing_stats,
 )
+from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 KEY = "store_id"
@@ -377,9 +378,14 @@ class SeriesModel:
 
 
 def prepare(series: DataFrame, cfg: ForecastConfig = DEFAULT) -> SeriesModel:
-    dense = densify(series, cfg)
+    """Dense calendar, trend, expected values, targets and bounds of a series table.
+
+    The dense calendar and the expected values feed several later steps, so
+    both are checkpointed once instead of being recomputed per branch.
+    """
+    dense = materialize(densify(series, cfg))
     trend = trend_scale(dense, cfg)
-    expected = expected_values(dense, trend, cfg)
+    expected = materialize(expected_values(dense, trend, cfg))
     residual = residual_target(dense, expected)
     return SeriesModel(dense, trend, expected, residual, margin_bounds(dense, cfg))
 

@@ -66,3 +66,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Write df as a reliable checkpoint in the shared checkpoint folder.
+
+    Cuts the lineage of a table that later steps read many times: they read
+    the checkpoint files, and a lost executor re-reads files instead of
+    recomputing the whole upstream plan.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
