@@ -214,3 +214,27 @@ def test_title_key_rules():
 def test_round_half_away_from_zero(spark):
     row = spark.range(1).select(F.round(F.lit(0.125), 2).alias("a"), F.round(F.lit(-2.5), 0).alias("b")).first()
     assert (row.a, row.b) == (0.13, -3.0)
+
+
+def test_grain_safe_sum_counts_each_order_once(spark):
+    from tillroll.operators.grain import GrainConflictError, assert_constant_within, grain_safe_sum
+
+    # order 1 has three lines repeating its order-level payment; order 3 has a NULL payment
+    rows = [
+        ("north", 1, 10.0),
+        ("north", 1, 10.0),
+        ("north", 1, 10.0),
+        ("north", 2, 5.0),
+        ("south", 3, None),
+        ("south", 4, 7.5),
+        (None, 5, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "region string, order_id long, total_payment double")
+    got = {r["region"]: r["paid"] for r in grain_safe_sum(df, "total_payment", ["order_id"], ["region"], "paid").collect()}
+    assert got == {"north": 15.0, "south": 7.5, None: 1.0}
+    overall = grain_safe_sum(df, "total_payment", ["order_id"]).collect()
+    assert overall[0]["total_payment_sum"] == 23.5
+    assert_constant_within(df, "total_payment", ["order_id"])
+    bad = df.union(spark.createDataFrame([("north", 2, 6.0)], df.schema))
+    with pytest.raises(GrainConflictError):
+        assert_constant_within(bad, "total_payment", ["order_id"])

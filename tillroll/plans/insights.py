@@ -52,13 +52,14 @@ def _sell_through(inventory: DataFrame) -> DataFrame:
 def promo_channel_discount(spark: SparkSession, root: str) -> DataFrame:
     """Mean discount depth of promoted sales per promotion channel, banded.
 
-    The campaign list is a fixed set of promotions (it does not grow with
-    sales), so it is broadcast to the order lines.
+    The campaign list is small next to the order lines; the join is left to
+    AQE, which broadcasts it when its measured size is under the broadcast
+    threshold and shuffles both sides otherwise.
     """
     promos = resolved_promotions(read_table(spark, root, "promotions")).select("promo_id", "promo_channel")
     lines = read_table(spark, root, "order_lines").where(F.col("promo_id").isNotNull() & F.col("unit_price").isNotNull())
     per_channel = (
-        lines.join(F.broadcast(promos), "promo_id")
+        lines.join(promos, "promo_id")
         .groupBy("promo_channel")
         .agg(
             F.sum(money(F.col("quantity") * F.col("unit_price"))).cast("double").alias("gross"),
