@@ -74,3 +74,79 @@ def test_diagnostics_train_share_matches_inverted_days(spark, sf001, learned):
     assert {k: v.train_inverted_share for k, v in diag.items()} == inverted
     for r in diag.values():
         assert abs(r.share_gap - abs(r.forecast_inverted_share - r.train_inverted_share)) < 1e-12
+
+
+def test_backtest_config_moves_the_cut_back():
+    cfg = f.backtest_config(ff.DEFAULT, 12)
+    assert (cfg.train_end, cfg.horizon_start, cfg.horizon_end) == ("2021-12-31", "2022-01-01", "2022-12-31")
+    assert cfg.growth_year1 == ff.DEFAULT.growth_year1
+    half = f.backtest_config(ff.DEFAULT, 6)
+    assert (half.train_end, half.horizon_start, half.horizon_end) == ("2022-06-30", "2022-07-01", "2022-12-31")
+    odd = f.backtest_config(ff.ForecastConfig(train_end="2020-03-15"), 2)
+    assert (odd.train_end, odd.horizon_start, odd.horizon_end) == ("2019-12-31", "2020-01-01", "2020-03-15")
+    with pytest.raises(ValueError):
+        f.backtest_config(ff.DEFAULT, 0)
+
+
+def test_backtest_errors_by_brute_force(spark):
+    import pandas as pd
+
+    # Made-up figures: a store with a NULL actual cost, a day missing from the
+    # baseline, a store whose baseline is exact (zero baseline error).
+    actual = [(1, "2022-01-01", 100.0, 80.0), (1, "2022-01-02", 50.0, None), (1, "2022-01-03", 0.0, 5.0), (2, "2022-01-01", 10.0, 9.0)]
+    model = [(1, "2022-01-01", 110.0, 70.0), (1, "2022-01-02", 40.0, 30.0), (1, "2022-01-03", 5.0, 5.0), (2, "2022-01-01", 12.0, 8.0)]
+    base = [(1, "2022-01-01", 90.0, 90.0), (1, "2022-01-03", 1.0, 1.0), (2, "2022-01-01", 10.0, 9.0)]
+    schema = "store_id bigint, Date string, Revenue double, COGS double"
+
+    def frame(data):
+        return spark.createDataFrame(data, schema).withColumn("Date", F.to_date("Date"))
+
+    got = {r.store_id: r for r in f.backtest_errors(frame(actual), frame(model), frame(base)).collect()}
+    cols = ["store_id", "Date", "Revenue", "COGS"]
+    a, m, b = (pd.DataFrame(x, columns=cols) for x in (actual, model, base))
+    rows = a.merge(m, on=["store_id", "Date"], how="left", suffixes=("", "_m")).merge(
+        b.rename(columns={"Revenue": "Revenue_b", "COGS": "COGS_b"}), on=["store_id", "Date"], how="left"
+    )
+    for store, g in rows.groupby("store_id"):
+        r = got[store]
+        rev_err = (g.Revenue_m - g.Revenue).abs()
+        wape = rev_err.sum() / g.Revenue.abs().sum()
+        base_wape = (g.Revenue_b - g.Revenue).abs().sum() / g.Revenue.abs().sum()
+        known = g[g.COGS.notna()]
+        cogs_wape = (known.COGS_m - known.COGS).abs().sum() / known.COGS.abs().sum()
+        base_cogs_wape = (known.COGS_b - known.COGS).abs().sum() / known.COGS.abs().sum()
+        assert r.holdout_days == len(g)
+        assert r.revenue_mae == pytest.approx(rev_err.mean())
+        assert r.revenue_wape == pytest.approx(wape)
+        assert r.baseline_revenue_wape == pytest.approx(base_wape)
+        assert r.revenue_bias == pytest.approx((g.Revenue_m - g.Revenue).sum() / g.Revenue.sum())
+        assert r.cogs_mae == pytest.approx((known.COGS_m - known.COGS).abs().mean())
+        assert r.cogs_wape == pytest.approx(cogs_wape)
+        if base_wape == 0:
+            assert r.revenue_skill is None
+        else:
+            assert r.revenue_skill == pytest.approx(1 - wape / base_wape)
+        if base_cogs_wape == 0:
+            assert r.cogs_skill is None
+        else:
+            assert r.cogs_skill == pytest.approx(1 - cogs_wape / base_cogs_wape)
+
+
+def test_backtest_sees_no_held_out_value(spark, sf0001):
+    """Scaling the held-out actuals changes the actual figures, not the forecast."""
+    series = ff.store_series(spark, sf0001)
+    promotions = spark.read.parquet(os.path.join(sf0001, "promotions.parquet"))
+    cut = F.lit(f.backtest_config(ff.DEFAULT, 12).train_end).cast("date")
+    scaled = series.select(
+        "store_id",
+        "Date",
+        F.when(F.col("Date") > cut, F.col("Revenue") * 10).otherwise(F.col("Revenue")).alias("Revenue"),
+        F.when(F.col("Date") > cut, F.col("COGS") * 10).otherwise(F.col("COGS")).alias("COGS"),
+    )
+    plain = {r.store_id: r for r in f.backtest(spark, series, promotions, model_cfg=FAST).collect()}
+    moved = {r.store_id: r for r in f.backtest(spark, scaled, promotions, model_cfg=FAST).collect()}
+    assert plain and set(plain) == set(moved)
+    for store, r in plain.items():
+        assert moved[store].forecast_revenue == pytest.approx(r.forecast_revenue, rel=1e-9)
+        assert moved[store].actual_revenue == pytest.approx(10 * r.actual_revenue, rel=1e-9)
+        assert r.holdout_days > 0 and r.revenue_wape >= 0

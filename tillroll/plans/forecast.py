@@ -13,14 +13,15 @@ job whatever the number of stores, not a driver loop of per-store fits.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import clip
+from tillroll.functions.numeric import clip, safe_div
 from tillroll.plans import forecast_features as ff
 from tillroll.plans.forecast_features import DEFAULT, KEY, ForecastConfig
 from tillroll.session import materialize
@@ -228,7 +229,18 @@ def learned_forecast(
     model_cfg: ModelConfig = ModelConfig(),
 ) -> DataFrame:
     """Seven fits on training days (3 revenue, 3 cost, 1 cost share), then the bounded forecast."""
-    prepared = ff.prepare(series, cfg)
+    return forecast_prepared(spark, series, promotions, ff.prepare(series, cfg), cfg, model_cfg)
+
+
+def forecast_prepared(
+    spark: SparkSession,
+    series: DataFrame,
+    promotions: DataFrame,
+    prepared: ff.SeriesModel,
+    cfg: ForecastConfig = DEFAULT,
+    model_cfg: ModelConfig = ModelConfig(),
+) -> DataFrame:
+    """The learned forecast on tables already prepared by ``ff.prepare(series, cfg)``."""
     table = ff.feature_table(spark, series, promotions, prepared, cfg)
     assembler = VectorAssembler(inputCols=[KEY, *ff.FEATURES], outputCol="features", handleInvalid="keep")
     assembled = materialize(
@@ -292,3 +304,114 @@ def forecast_diagnostics(spark: SparkSession, root: str, cfg: ForecastConfig = D
     """Inverted-day shares of training and forecast, and the forecast summary per store."""
     dense = ff.densify(ff.store_series(spark, root), cfg)
     return diagnostics(dense, revenue_cost_forecast(spark, root, cfg, model_cfg))
+
+
+# ------------------------------------------------------------------ backtest
+
+
+def backtest_config(cfg: ForecastConfig = DEFAULT, holdout_months: int = 12) -> ForecastConfig:
+    """The forecast settings with the last ``holdout_months`` of training held out.
+
+    The held-out span becomes the horizon: it starts on the first day of the
+    month ``holdout_months`` months before the day after the training cut and
+    ends on the cut.  Growth and all other settings stay as configured, so the
+    backtest scores the forecast method exactly as it is run.
+    """
+    if holdout_months < 1:
+        raise ValueError("holdout_months must be at least 1")
+    end = date.fromisoformat(cfg.train_end)
+    after = end + timedelta(days=1)
+    months = after.year * 12 + (after.month - 1) - holdout_months
+    start = date(months // 12, months % 12 + 1, 1)
+    return replace(
+        cfg,
+        train_end=(start - timedelta(days=1)).isoformat(),
+        horizon_start=start.isoformat(),
+        horizon_end=end.isoformat(),
+    )
+
+
+def backtest_errors(actuals: DataFrame, learned: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per store error of a learned and a baseline forecast against actual days.
+
+    ``actuals`` holds (store_id, Date, Revenue, COGS) of the held-out days with
+    known revenue; both forecasts hold (store_id, Date, Revenue, COGS).  WAPE is
+    the summed absolute error over the summed absolute actual value; bias is
+    the summed signed error over the summed actual value; skill is one minus
+    the learned WAPE over the baseline WAPE (positive when the learned model
+    beats trend and seasonality alone).  Cost errors count days whose actual
+    cost is known.  Every term is a per-store aggregate, so the work is one
+    shuffle by store over the held-out rows.
+    """
+    a = actuals.select(KEY, "Date", F.col("Revenue").alias("a_rev"), F.col("COGS").alias("a_cogs"))
+    m = learned.select(KEY, "Date", F.col("Revenue").alias("m_rev"), F.col("COGS").alias("m_cogs"))
+    b = baseline.select(KEY, "Date", F.col("Revenue").alias("b_rev"), F.col("COGS").alias("b_cogs"))
+    rows = a.join(m, [KEY, "Date"], "left").join(b, [KEY, "Date"], "left")
+
+    def abs_err(pred, actual):
+        return F.sum(F.abs(F.col(pred) - F.col(actual)))
+
+    per_store = rows.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("holdout_days"),
+        F.sum("a_rev").alias("actual_revenue"),
+        F.sum("m_rev").alias("forecast_revenue"),
+        F.avg(F.abs(F.col("m_rev") - F.col("a_rev"))).alias("revenue_mae"),
+        abs_err("m_rev", "a_rev").alias("_m_rev_err"),
+        abs_err("b_rev", "a_rev").alias("_b_rev_err"),
+        F.sum(F.col("m_rev") - F.col("a_rev")).alias("_m_rev_bias"),
+        F.sum(F.abs("a_rev")).alias("_a_rev_abs"),
+        F.avg(F.abs(F.col("m_cogs") - F.col("a_cogs"))).alias("cogs_mae"),
+        abs_err("m_cogs", "a_cogs").alias("_m_cogs_err"),
+        abs_err("b_cogs", "a_cogs").alias("_b_cogs_err"),
+        F.sum(F.when(F.col("a_cogs").isNotNull(), F.abs("a_cogs"))).alias("_a_cogs_abs"),
+    )
+    rev_wape = safe_div(F.col("_m_rev_err"), F.col("_a_rev_abs"))
+    base_rev_wape = safe_div(F.col("_b_rev_err"), F.col("_a_rev_abs"))
+    cogs_wape = safe_div(F.col("_m_cogs_err"), F.col("_a_cogs_abs"))
+    base_cogs_wape = safe_div(F.col("_b_cogs_err"), F.col("_a_cogs_abs"))
+    return per_store.select(
+        KEY,
+        "holdout_days",
+        "actual_revenue",
+        "forecast_revenue",
+        "revenue_mae",
+        rev_wape.alias("revenue_wape"),
+        safe_div(F.col("_m_rev_bias"), F.col("actual_revenue")).alias("revenue_bias"),
+        base_rev_wape.alias("baseline_revenue_wape"),
+        (F.lit(1.0) - safe_div(rev_wape, base_rev_wape)).alias("revenue_skill"),
+        "cogs_mae",
+        cogs_wape.alias("cogs_wape"),
+        base_cogs_wape.alias("baseline_cogs_wape"),
+        (F.lit(1.0) - safe_div(cogs_wape, base_cogs_wape)).alias("cogs_skill"),
+    )
+
+
+def backtest(
+    spark: SparkSession,
+    series: DataFrame,
+    promotions: DataFrame,
+    cfg: ForecastConfig = DEFAULT,
+    model_cfg: ModelConfig = ModelConfig(),
+    holdout_months: int = 12,
+) -> DataFrame:
+    """Refit on the series up to the held-out span, forecast it and score both forecasts.
+
+    Every step filters training rows by the moved cut, so no held-out value
+    reaches the trend, the seasonal levels, the margin bounds or the models.
+    """
+    bt = backtest_config(cfg, holdout_months)
+    prepared = ff.prepare(series, bt)
+    learned = forecast_prepared(spark, series, promotions, prepared, bt, model_cfg)
+    actuals = prepared.dense.where(F.col("is_horizon") & F.col("Revenue").isNotNull()).select(KEY, "Date", "Revenue", "COGS")
+    return backtest_errors(actuals, learned, baseline_forecast(prepared, bt))
+
+
+def store_forecast_backtest(
+    spark: SparkSession,
+    root: str,
+    cfg: ForecastConfig = DEFAULT,
+    model_cfg: ModelConfig = ModelConfig(),
+    holdout_months: int = 12,
+) -> DataFrame:
+    """Per store error of the forecast on the last training year, held out."""
+    return backtest(spark, ff.store_series(spark, root), read_table(spark, root, "promotions"), cfg, model_cfg, holdout_months)
