@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillroll.plans import campaigns as c
 from tillroll.plans import insights as i
 from tillroll.plans import questions as q
 from tillroll.plans import rollups as r
@@ -47,6 +48,7 @@ INSIGHT_CASES = [
     (i.monthly_stockout_traffic, i.MONTHLY_STOCKOUT_TRAFFIC_SQL),
     (i.product_stockout_risk, i.PRODUCT_STOCKOUT_RISK_SQL),
     (i.channel_customer_reorder, i.CHANNEL_CUSTOMER_REORDER_SQL),
+    (c.promotion_uplift, c.PROMOTION_UPLIFT_SQL),
 ]
 
 

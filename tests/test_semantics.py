@@ -238,3 +238,43 @@ def test_grain_safe_sum_counts_each_order_once(spark):
     bad = df.union(spark.createDataFrame([("north", 2, 6.0)], df.schema))
     with pytest.raises(GrainConflictError):
         assert_constant_within(bad, "total_payment", ["order_id"])
+
+
+def test_promotion_uplift_skips_other_campaigns_and_matches_weekdays(spark):
+    from tillroll.plans.campaigns import uplift_by_store, uplift_by_template
+
+    # Made-up campaigns: "Deep Deal" sits inside the look-back of "Flash Sale";
+    # the third one ends before it starts and so has no days.
+    schema = (
+        "promo_id string, promo_name string, promo_type string, discount_value double, start_date date, "
+        "end_date date, applicable_category string, promo_channel string, stackable boolean, min_order_value double"
+    )
+    promos = spark.createDataFrame(
+        [
+            ("F1", "Flash Sale 2022", "percentage", 10.0, d("2022-03-10"), d("2022-03-12"), None, "online", False, None),
+            ("D1", "Deep Deal 2022", "fixed", 30.0, d("2022-02-20"), d("2022-02-22"), None, "online", False, None),
+            ("X1", "Broken 2022", "fixed", 5.0, d("2022-05-10"), d("2022-05-01"), None, "online", False, None),
+        ],
+        schema,
+    )
+    days = [d("2022-01-01") + dt.timedelta(days=i) for i in range(150)]
+
+    def revenue(day):
+        if d("2022-02-20") <= day <= d("2022-02-22"):
+            return 1000.0
+        if day == d("2022-03-11"):
+            return None
+        if d("2022-03-10") <= day <= d("2022-03-12"):
+            return 150.0
+        return 100.0 + (50.0 if day.weekday() == 6 else 0.0)
+
+    series = spark.createDataFrame([(1, day, revenue(day), 1.0) for day in days], "store_id long, Date date, Revenue double, COGS double")
+    by_store = {r.promo_id: r for r in uplift_by_store(series, promos).collect()}
+    assert set(by_store) == {"F1", "D1"}
+    assert (by_store["F1"].days, by_store["F1"].promo_revenue, by_store["F1"].expected_revenue) == (2, 300.0, 200.0)
+    # 2022-02-20 is a Sunday: its comparable Sundays carry the weekend premium.
+    assert (by_store["D1"].days, by_store["D1"].promo_revenue, by_store["D1"].expected_revenue) == (3, 3000.0, 350.0)
+    out = {r.template: r for r in uplift_by_template(uplift_by_store(series, promos)).collect()}
+    assert out["Flash Sale"].uplift_pct == pytest.approx(50.0)
+    assert out["Deep Deal"].uplift_pct == pytest.approx(100.0 * (3000.0 / 350.0 - 1))
+    assert (out["Flash Sale"].promotions, out["Flash Sale"].stores, out["Flash Sale"].avg_discount) == (1, 1, 10.0)
