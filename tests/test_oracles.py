@@ -3,6 +3,7 @@
 import pytest
 
 from tillroll.plans import campaigns as c
+from tillroll.plans import customer_history as h
 from tillroll.plans import insights as i
 from tillroll.plans import questions as q
 from tillroll.plans import rollups as r
@@ -49,6 +50,7 @@ INSIGHT_CASES = [
     (i.product_stockout_risk, i.PRODUCT_STOCKOUT_RISK_SQL),
     (i.channel_customer_reorder, i.CHANNEL_CUSTOMER_REORDER_SQL),
     (c.promotion_uplift, c.PROMOTION_UPLIFT_SQL),
+    (h.customer_dimension_history, h.CUSTOMER_DIMENSION_HISTORY_SQL),
 ]
 
 

@@ -278,3 +278,43 @@ def test_promotion_uplift_skips_other_campaigns_and_matches_weekdays(spark):
     assert out["Flash Sale"].uplift_pct == pytest.approx(50.0)
     assert out["Deep Deal"].uplift_pct == pytest.approx(100.0 * (3000.0 / 350.0 - 1))
     assert (out["Flash Sale"].promotions, out["Flash Sale"].stores, out["Flash Sale"].avg_discount) == (1, 1, 10.0)
+
+
+def test_customer_history_versions(spark):
+    from tillroll.plans.customer_history import customer_history
+
+    # Made-up customers, orders and zips.  Customer 1 signs up in A, orders
+    # twice on one day (the latest order version that day, zip B, wins over
+    # zip C), orders to B again, has an order with no zip, then goes back to
+    # A.  Customer 2 orders on the
+    # sign-up day to another zip, which outranks the sign-up zip.  Customer 3
+    # has no sign-up zip and orders to a zip with no geography.
+    customers = spark.createDataFrame(
+        [(1, "A", d("2020-01-01")), (2, "A", d("2020-03-01")), (3, None, d("2020-01-01"))],
+        "customer_id long, zip string, signup_date date",
+    )
+    ts = dt.datetime
+    orders = spark.createDataFrame(
+        [
+            (10, d("2020-02-01"), 1, "C", "delivered", ts(2020, 2, 1, 9)),
+            (10, d("2020-02-01"), 1, "B", "delivered", ts(2020, 2, 1, 10)),
+            (11, d("2020-02-01"), 1, "C", "delivered", ts(2020, 2, 1, 8)),
+            (12, d("2020-02-05"), 1, "B", "delivered", ts(2020, 2, 5, 8)),
+            (13, d("2020-02-09"), 1, None, "delivered", ts(2020, 2, 9, 8)),
+            (14, d("2020-03-01"), 1, "A", "delivered", ts(2020, 3, 1, 8)),
+            (15, d("2020-03-01"), 2, "B", "delivered", ts(2020, 3, 1, 8)),
+            (16, d("2020-04-01"), 3, "Z", "delivered", ts(2020, 4, 1, 8)),
+        ],
+        "order_id long, order_date date, customer_id long, zip string, order_status string, updated_at timestamp",
+    )
+    for c in ("payment_method", "device_type", "order_source"):
+        orders = orders.withColumn(c, F.lit("x"))
+    zips = spark.createDataFrame([("A", "ca", "ra", "da"), ("B", "cb", "rb", "db")], "zip string, city string, region string, district string")
+    got = sorted(tuple(r) for r in customer_history(customers, orders, zips).collect())
+    assert got == [
+        (1, 1, "A", "ca", "ra", "da", d("2020-01-01"), d("2020-01-31"), False),
+        (1, 2, "B", "cb", "rb", "db", d("2020-02-01"), d("2020-02-29"), False),
+        (1, 3, "A", "ca", "ra", "da", d("2020-03-01"), None, True),
+        (2, 1, "B", "cb", "rb", "db", d("2020-03-01"), None, True),
+        (3, 1, "Z", None, None, None, d("2020-04-01"), None, True),
+    ]
