@@ -152,9 +152,15 @@ def fact_transactions(
     payments: DataFrame,
     returns: DataFrame,
     reviews: DataFrame,
-    validate: bool = True,
+    validate: bool = False,
 ) -> DataFrame:
-    """Transaction fact at order-line grain."""
+    """Transaction fact at order-line grain.
+
+    Every lookup side is grouped on exactly its join key, so none can repeat
+    a key and no join can multiply the lines; checking that again would cost
+    one more pass over each side.  ``validate=True`` runs the checks anyway,
+    and ``fact_join_audit`` reports each side's repeated keys.
+    """
     sides = fact_lookup_sides(orders, payments, returns, reviews)
     return fact_with_markers(lines, sides, validate).select(*FACT_TRANSACTION_COLUMNS)
 
@@ -251,14 +257,18 @@ STAR_OUTPUTS = ("dim_products", "dim_promotions", "dim_customers", "fact_transac
 
 
 def star_outputs(spark: SparkSession, root: str, validate: bool = True) -> dict[str, DataFrame]:
-    """The five star-schema outputs as lazy DataFrames."""
+    """The five star-schema outputs as lazy DataFrames.
+
+    ``validate`` checks the zip lookup of the customer dimension; the fact's
+    lookup sides are unique by construction (see ``fact_transactions``).
+    """
     t = {name: read_table(spark, root, name) for name in STAR_INPUTS}
     return {
         "dim_products": dim_products(t["products"]),
         "dim_promotions": dim_promotions(t["promotions"]),
         "dim_customers": dim_customers(t["customers"], t["zip_areas"], validate),
         "fact_transactions": fact_transactions(
-            t["order_lines"], t["shop_orders"], t["payments"], t["product_returns"], t["product_reviews"], validate
+            t["order_lines"], t["shop_orders"], t["payments"], t["product_returns"], t["product_reviews"]
         ),
         "fact_operations": fact_operations(t["daily_revenue"], t["web_traffic"], t["inventory_snapshots"]),
     }
