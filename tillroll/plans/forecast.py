@@ -9,12 +9,15 @@ margin bounds learned from the training days.
 The models are fitted once over all stores (store_id is a feature and the
 log-ratio targets are scale-free), so the fit is one distributed Spark ML
 job whatever the number of stores, not a driver loop of per-store fits.
+The seven fits are submitted a few at a time from a thread pool, as Spark
+ML's tuners do, so small fits share the cluster instead of queueing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -189,6 +192,9 @@ class ModelConfig:
     rounds: int = 12
     step: float = 0.15
     cost_max_depth: int = 3
+    # Fits submitted at once from a thread pool, as Spark ML's tuners do;
+    # each fit is still one distributed job chain, results do not change.
+    parallelism: int = 4
 
 
 def _gbt(member: Member, target: str, cfg: ModelConfig, depth_cap: int | None = None) -> GBTRegressor:
@@ -207,15 +213,23 @@ def _gbt(member: Member, target: str, cfg: ModelConfig, depth_cap: int | None =
     )
 
 
-def _ensemble_prediction(train: DataFrame, score: DataFrame, target: str, members, cfg: ModelConfig, depth_cap=None) -> DataFrame:
+def _fit_all(train: DataFrame, specs, cfg: ModelConfig) -> list:
+    """Fit one model per (target, member, depth_cap) spec, several at a time."""
+
+    def fit(spec):
+        target, member, depth_cap = spec
+        return _gbt(member, target, cfg, depth_cap).fit(train.where(F.col(target).isNotNull()))
+
+    with ThreadPool(max(1, min(cfg.parallelism, len(specs)))) as pool:
+        return pool.map(fit, specs)
+
+
+def _ensemble_prediction(score: DataFrame, target: str, members, models) -> DataFrame:
     """Weighted sum of member predictions per (store_id, Date) of ``score``."""
-    rows = train.where(F.col(target).isNotNull())
     total = None
     out = score.select(KEY, "Date", "features")
-    for i, member in enumerate(members):
-        model = _gbt(member, target, cfg, depth_cap).fit(rows)
-        pred = model.transform(out).withColumnRenamed("prediction", f"_p{i}")
-        out = pred
+    for i, (member, model) in enumerate(zip(members, models)):
+        out = model.transform(out).withColumnRenamed("prediction", f"_p{i}")
         term = F.col(f"_p{i}") * member.weight
         total = term if total is None else total + term
     return out.select(KEY, "Date", total.alias(f"pred_{target}"))
@@ -249,9 +263,16 @@ def forecast_prepared(
     )
     train = assembled.where(F.col("is_train"))
     score = assembled.where(F.col("is_horizon"))
-    rev = _ensemble_prediction(train, score, "log_rev_ratio", REVENUE_MEMBERS, model_cfg)
-    cost = _ensemble_prediction(train, score, "log_cogs_ratio", REVENUE_MEMBERS, model_cfg, depth_cap=model_cfg.cost_max_depth)
-    ratio = _ensemble_prediction(train, score, "cogs_ratio", (RATIO_MEMBER,), model_cfg)
+    groups = (
+        ("log_rev_ratio", REVENUE_MEMBERS, None),
+        ("log_cogs_ratio", REVENUE_MEMBERS, model_cfg.cost_max_depth),
+        ("cogs_ratio", (RATIO_MEMBER,), None),
+    )
+    specs = [(target, member, cap) for target, members, cap in groups for member in members]
+    models = iter(_fit_all(train, specs, model_cfg))
+    rev, cost, ratio = (
+        _ensemble_prediction(score, target, members, [next(models) for _ in members]) for target, members, _ in groups
+    )
     horizon = (
         _horizon_expected(prepared)
         .join(rev.withColumnRenamed("pred_log_rev_ratio", "pred_log_rev"), [KEY, "Date"], "left")
