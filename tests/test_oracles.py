@@ -24,6 +24,7 @@ CASES = [
     (q.region_delivered_revenue, q.REGION_DELIVERED_REVENUE_SQL),
     (q.monthly_category_sales, q.MONTHLY_CATEGORY_SALES_SQL),
     (q.customer_order_summary, q.CUSTOMER_ORDER_SUMMARY_SQL),
+    (q.customer_cohort_retention, q.CUSTOMER_COHORT_RETENTION_SQL),
     (q.age_group_order_rate, q.AGE_GROUP_ORDER_RATE_SQL),
     (q.segment_margin_rank, q.SEGMENT_MARGIN_RANK_SQL),
     (q.category_return_reason, q.CATEGORY_RETURN_REASON_SQL),

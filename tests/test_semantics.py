@@ -318,3 +318,32 @@ def test_customer_history_versions(spark):
         (2, 1, "B", "cb", "rb", "db", d("2020-03-01"), None, True),
         (3, 1, "Z", None, None, None, d("2020-04-01"), None, True),
     ]
+
+
+def test_cohort_retention_counts_customer_months(spark, tmp_path):
+    from tillroll.plans.questions import customer_cohort_retention
+
+    # Made-up shop: customer 1 signs up in January and orders twice in
+    # January, once in March and once (cancelled) in April; customer 2 signs
+    # up in January and ordered in December before; customer 3 signs up in
+    # February and never orders; the guest id 9 is not a registered customer.
+    spark.createDataFrame(
+        [(1, "z", "f", "a", "web", d("2021-01-15")), (2, "z", "f", "a", "web", d("2021-01-20")), (3, "z", "f", "a", "web", d("2021-02-02"))],
+        "customer_id long, zip string, gender string, age_group string, acquisition_channel string, signup_date date",
+    ).write.parquet(str(tmp_path / "customers.parquet"))
+    ts = dt.datetime(2021, 6, 1)
+    rows = [
+        (10, d("2021-01-16"), 1, "delivered"),
+        (11, d("2021-01-30"), 1, " Delivered "),
+        (12, d("2021-03-02"), 1, "shipped"),
+        (13, d("2021-04-02"), 1, "cancelled"),
+        (14, d("2020-12-30"), 2, "delivered"),
+        (15, d("2021-01-05"), 9, "delivered"),
+    ]
+    spark.createDataFrame(
+        [(o, day, c, "z", st, "card", "web", "app", ts) for o, day, c, st in rows],
+        "order_id long, order_date date, customer_id long, zip string, order_status string, payment_method string, "
+        "device_type string, order_source string, updated_at timestamp",
+    ).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    got = sorted(tuple(r) for r in customer_cohort_retention(spark, str(tmp_path)).collect())
+    assert got == [(d("2021-01-01"), 0, 2, 1, 50.0), (d("2021-01-01"), 2, 2, 1, 50.0)]

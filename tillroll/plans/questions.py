@@ -469,3 +469,62 @@ def review_title_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each sign-up month's customers who order in each later month.
+
+    The cohort is the month of signup_date; a customer is active in a month
+    with at least one non-cancelled order dated in it.  Distinct (customer,
+    month) pairs come first, so a customer with many orders (such as the
+    shared guest account) adds at most one row per month.  Months before the
+    sign-up month are left out, and only cells with an active customer are
+    listed.
+    """
+    customers = read_table(spark, root, "customers").select(
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month")
+    )
+    sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        _orders(spark, root)
+        .where((F.col("order_status") != "cancelled") & F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+
+    def month_index(c):
+        return F.year(c) * 12 + F.month(c)
+
+    offset = (month_index("order_month") - month_index("cohort_month")).cast("int")
+    cells = (
+        active.join(customers, "customer_id")
+        .select("cohort_month", offset.alias("months_since_signup"))
+        .where(F.col("months_since_signup") >= 0)
+        .groupBy("cohort_month", "months_since_signup")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since_signup",
+        F.col("cohort_customers").cast("bigint").alias("cohort_customers"),
+        F.col("active_customers").cast("bigint").alias("active_customers"),
+        pct("active_customers", "cohort_customers").alias("retention_pct"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = with_ctes(RESOLVED_ORDERS_CTE) + """
+, c as (select customer_id, date_trunc('month', signup_date)::date as cohort_month from customers)
+, sizes as (select cohort_month, count(*) as cohort_customers from c group by cohort_month)
+, a as (select distinct customer_id, date_trunc('month', order_date)::date as order_month
+        from resolved_orders where order_status <> 'cancelled' and order_date is not null)
+, cells as (select c.cohort_month,
+                   ((year(a.order_month) * 12 + month(a.order_month))
+                    - (year(c.cohort_month) * 12 + month(c.cohort_month)))::int as months_since_signup,
+                   count(*) as active_customers
+            from a join c on a.customer_id = c.customer_id
+            group by 1, 2)
+select cells.cohort_month, months_since_signup, cohort_customers::bigint as cohort_customers,
+       active_customers::bigint as active_customers, 100.0 * active_customers / cohort_customers as retention_pct
+from cells join sizes on cells.cohort_month = sizes.cohort_month
+where months_since_signup >= 0
+"""
