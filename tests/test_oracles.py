@@ -29,6 +29,7 @@ CASES = [
     (q.segment_margin_rank, q.SEGMENT_MARGIN_RANK_SQL),
     (q.category_return_reason, q.CATEGORY_RETURN_REASON_SQL),
     (q.size_return_rate, q.SIZE_RETURN_RATE_SQL),
+    (q.promoted_line_return_rate, q.PROMOTED_LINE_RETURN_RATE_SQL),
     (q.installment_payment_value, q.INSTALLMENT_PAYMENT_VALUE_SQL),
     (q.traffic_source_bounce, q.TRAFFIC_SOURCE_BOUNCE_SQL),
 ]

@@ -347,3 +347,26 @@ def test_cohort_retention_counts_customer_months(spark, tmp_path):
     ).write.parquet(str(tmp_path / "shop_orders.parquet"))
     got = sorted(tuple(r) for r in customer_cohort_retention(spark, str(tmp_path)).collect())
     assert got == [(d("2021-01-01"), 0, 2, 1, 50.0), (d("2021-01-01"), 2, 2, 1, 50.0)]
+
+
+def test_promoted_line_return_rate_counts_lines_once(spark, tmp_path):
+    from tillroll.plans.questions import promoted_line_return_rate
+
+    # Made-up lines: line (1, 100) has two return records and counts once;
+    # product 300 is not in the catalogue and lands in the NULL category.
+    spark.createDataFrame(
+        [(100, "Tee", "Casual", "Basic", "M", 10.0, 5.0), (200, "Coat", "Formal", "Premium", "L", 90.0, 40.0)],
+        "product_id long, product_name string, category string, segment string, size string, price double, cogs double",
+    ).write.parquet(str(tmp_path / "products.parquet"))
+    spark.createDataFrame(
+        [(1, 100, 1, 10.0, 0.0, "P1", None), (2, 100, 1, 10.0, 0.0, None, None), (3, 200, 1, 90.0, 0.0, None, None), (4, 300, 1, 5.0, 0.0, None, None)],
+        "order_id long, product_id long, quantity long, unit_price double, discount_amount double, promo_id string, promo_id_2 string",
+    ).write.parquet(str(tmp_path / "order_lines.parquet"))
+    spark.createDataFrame(
+        [(1, 1, 100, d("2021-01-05"), "size", 1, 10.0), (2, 1, 100, d("2021-01-06"), "size", 1, 10.0), (3, 3, 200, d("2021-01-07"), None, 1, 90.0)],
+        "return_id long, order_id long, product_id long, return_date date, return_reason string, return_quantity long, refund_amount double",
+    ).write.parquet(str(tmp_path / "product_returns.parquet"))
+    got = sorted((tuple(r) for r in promoted_line_return_rate(spark, str(tmp_path)).collect()), key=str)
+    assert got == sorted(
+        [("Casual", True, 1, 1, 100.0), ("Casual", False, 1, 0, 0.0), ("Formal", False, 1, 1, 100.0), (None, False, 1, 0, 0.0)], key=str
+    )

@@ -528,3 +528,46 @@ select cells.cohort_month, months_since_signup, cohort_customers::bigint as coho
 from cells join sizes on cells.cohort_month = sizes.cohort_month
 where months_since_signup >= 0
 """
+
+
+def promoted_line_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Return rate of order lines with and without a promotion code, per product category.
+
+    A line is returned when some return record carries its (order_id,
+    product_id).  The returned keys are made distinct before the join, so a
+    line counts once however many return records it has and the join never
+    multiplies lines.  A product missing from the catalogue gives a NULL
+    category, kept as its own group.
+    """
+    categories = _products(spark, root).select("product_id", "category")
+    returned = (
+        read_table(spark, root, "product_returns")
+        .select("order_id", "product_id")
+        .distinct()
+        .withColumn("_returned", F.lit(1))
+    )
+    lines = read_table(spark, root, "order_lines").select(
+        "order_id", "product_id", F.col("promo_id").isNotNull().alias("promoted")
+    )
+    flagged = lines.join(returned, ["order_id", "product_id"], "left").join(categories, "product_id", "left")
+    counts = flagged.groupBy("category", "promoted").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("_returned").alias("returned_lines")
+    )
+    return counts.select(
+        "category",
+        "promoted",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("returned_lines").cast("bigint").alias("returned_lines"),
+        pct("returned_lines", "lines").alias("return_rate_pct"),
+    )
+
+
+PROMOTED_LINE_RETURN_RATE_SQL = with_ctes(RESOLVED_PRODUCTS_CTE) + """
+, r as (select distinct order_id, product_id from product_returns)
+select p.category, l.promo_id is not null as promoted, count(*)::bigint as lines,
+       count(r.order_id)::bigint as returned_lines, 100.0 * count(r.order_id) / count(*) as return_rate_pct
+from order_lines l
+left join r on l.order_id = r.order_id and l.product_id = r.product_id
+left join resolved_products p on l.product_id = p.product_id
+group by 1, 2
+"""
