@@ -41,7 +41,7 @@ _DIGITS = ta.byte_flags("0123456789")
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_marks", "n_upper", "n_lower", "n_digits",
-)
+)
 
 
 def _statistics_of(texts: ta.Texts) -> list[np.ndarray]:

@@ -11,6 +11,7 @@ Hashes have 64 bits and are the same in every process.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 
+_SPACE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -28,6 +30,16 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def word_blocks(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in blocks of about ``size`` bytes that end before white space, so long texts need little memory."""
+    start = 0
+    while start < len(text):
+        space = _SPACE_BYTE.search(text, start + size)
+        stop = space.start() if space else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def byte_flags(characters: str) -> np.ndarray:
     """A lookup table that is True at the bytes of these ASCII characters."""
     table = np.zeros(256, bool)
@@ -97,6 +109,11 @@ class Texts:
         starts = np.flatnonzero(begins)
         return np.searchsorted(self.bounds, starts, "right") - 1, starts, np.flatnonzero(ends) + 1
 
+    def lowered(self) -> Texts:
+        """The same texts with A-Z in lower case."""
+        upper = (self.data >= 65) & (self.data <= 90)
+        return Texts(self.data + 32 * upper.astype(np.uint8), self.bounds, self.first_row)
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, start and end of every word."""
         return self.spans(~_SPACE[self.data])
