@@ -125,10 +125,11 @@ def link_fingerprints(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches (columns node, component).
 
-    Each pass takes the smallest component among a node's neighbours and jumps
-    to the component of its component, so the number of passes follows the
-    logarithm of the longest chain.  Labels only get smaller: an unchanged sum
-    means that none has changed.
+    In each pass a node and the head of its component take the smallest
+    component among the node's neighbours, and every node jumps to the
+    component of its component.  So whole components merge at once, and the
+    number of passes follows the logarithm of the longest chain.  Labels only
+    get smaller: an unchanged sum means that none has changed.
     """
     edges = materialize(links.union(links.select("b", "a")).distinct())
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
@@ -139,9 +140,10 @@ def components(links: DataFrame) -> DataFrame:
         if total == before:
             return labels
         before = total
-        known = labels.select(F.col("node").alias("via"), F.col("component").alias("reached"))
-        near = edges.join(known, edges["b"] == known["via"]).select(F.col("a").alias("node"), "reached")
-        jumped = labels.join(known, labels["component"] == known["via"]).select("node", "reached")
+        own = labels.select(F.col("node").alias("a"), F.col("component").alias("head"))
+        other = labels.select(F.col("node").alias("b"), F.col("component").alias("reached"))
+        near = edges.join(own, "a").join(other, "b").select(F.explode(F.array("a", "head")).alias("node"), "reached")
+        jumped = labels.join(other, labels["component"] == other["b"]).select("node", "reached")
         labels = near.union(jumped).groupBy("node").agg(F.min("reached").alias("component"))
 
 
