@@ -20,8 +20,8 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
-from struct import pack
+from functools import cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,11 @@ from tillroll.llm.text_arrays import word_blocks
 from tillroll.sources.tables import read_table
 
 END_TOKEN = 1
-POOL = 2048
+POOL = 512
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 SPECIAL = b"<|"
+WORD_END = "</w>"
 
 _STOP = re.compile(rb"[.,](?<=[a-z].)(?=\s)")
 
@@ -93,10 +94,18 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        self._known.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(words, found))
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Words of letters only are encoded as one text, which is faster; the rest one by one."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        bounds, ids = [0, *(4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()], ids.tobytes()
+        self._known.update((w.encode(), ids[a:b]) for w, (a, b) in zip(plain, pairwise(bounds), strict=True))
+        others = [w for w in words if not w.isalpha()]
+        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self._known.update((w.encode(), np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
 
     def __call__(self, text: str) -> bytes:
         raw, ids = text.encode(), []
@@ -107,11 +116,17 @@ class WordTokenizer:
             if len(self._known) > CACHED_WORDS:
                 self._known = dict(islice(self._known.items(), CACHED_WORDS // 2, None))
             if new := set(words).difference(self._known):
-                self._learn(list(new))
+                self._learn([w.decode() for w in new])
             ids.append(b"".join(map(self._known.__getitem__, words)))
         return b"".join(ids)
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a process, so that known words stay known."""
+    return WordTokenizer(path)
+
+
 class _Packer:
     """Fills sequences from a pool of examples and keeps the finished pieces as rows."""
 
@@ -185,9 +200,8 @@ def _pack_task(tokenizer_path: str, limits: Limits) -> Callable[[Iterator[pa.Rec
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = None, _Packer(limits, TaskContext.get().partitionId() << 33)
+        tokens, packer = word_tokenizer(tokenizer_path), _Packer(limits, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            tokens = tokens or WordTokenizer(tokenizer_path)
             for doc_id, prompt, text in zip(*(batch.column(k) for k in range(3))):
                 before = tokens(prompt.as_py() or "")
                 packer.add(Example(doc_id.as_py(), before + tokens(text.as_py() or "") + end, len(before) // 4))
