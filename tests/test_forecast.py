@@ -12,7 +12,7 @@ from tillroll.plans import forecast as f
 from tillroll.plans import forecast_features as ff
 from tests.compare import assert_same_rows
 
-FAST = f.ModelConfig(rounds=5)
+FAST = f.ModelConfig(max_rounds=5)
 
 
 @pytest.fixture(scope="module")

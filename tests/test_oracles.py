@@ -48,6 +48,7 @@ INSIGHT_CASES = [
     (i.segment_margin_at_risk, i.SEGMENT_MARGIN_AT_RISK_SQL),
     (i.category_inventory_value, i.CATEGORY_INVENTORY_VALUE_SQL),
     (i.category_locked_capital, i.CATEGORY_LOCKED_CAPITAL_SQL),
+    (i.region_customer_inventory_mismatch, i.REGION_CUSTOMER_INVENTORY_MISMATCH_SQL),
     (i.monthly_stockout_traffic, i.MONTHLY_STOCKOUT_TRAFFIC_SQL),
     (i.product_stockout_risk, i.PRODUCT_STOCKOUT_RISK_SQL),
     (i.channel_customer_reorder, i.CHANNEL_CUSTOMER_REORDER_SQL),

@@ -346,7 +346,8 @@ def test_cohort_retention_counts_customer_months(spark, tmp_path):
         "device_type string, order_source string, updated_at timestamp",
     ).write.parquet(str(tmp_path / "shop_orders.parquet"))
     got = sorted(tuple(r) for r in customer_cohort_retention(spark, str(tmp_path)).collect())
-    assert got == [(d("2021-01-01"), 0, 2, 1, 50.0), (d("2021-01-01"), 2, 2, 1, 50.0)]
+    january = [(d("2021-01-01"), k, 2, n, 50.0 * n) for k, n in enumerate((1, 0, 1))]
+    assert got == january + [(d("2021-02-01"), k, 1, 0, 0.0) for k in range(2)]
 
 
 def test_promoted_line_return_rate_counts_lines_once(spark, tmp_path):

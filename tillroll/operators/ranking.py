@@ -1,9 +1,7 @@
 """Answer flags, positions and shares over grouped results.
 
-Grouped results are small (one row per segment, status, source...), but the
-flags and totals are still found with a global aggregate evaluated once as a
-scalar subquery instead of an unpartitioned window, so no step funnels rows
-through one partition before the aggregate has reduced them.
+The inputs are grouped results of few rows (one per segment, status, source),
+so positions and flags number them in one window.  Totals are scalar subqueries.
 """
 
 from __future__ import annotations
@@ -17,18 +15,13 @@ def flag_answer(df: DataFrame, metric: str, label: str, highest: bool = True, na
     """Mark exactly one row: the best metric, ties to the smallest label.
 
     Rows with a NULL metric are never the answer.  With no non-null metric
-    every row is False.  The best label is a scalar subquery (one global
-    aggregate, evaluated once), so no join is needed.
+    every row is False.  ``df`` holds few grouped rows, so numbering them in
+    one window is cheap and computes them only once.
     """
-    m = F.col(metric).cast("double")
-    key = F.struct((-m if highest else m).alias("k"), F.col(label).alias("l"))
-    best = (
-        df.where(F.col(metric).isNotNull() & F.col(label).isNotNull())
-        .agg(F.min(key).alias("b"))
-        .select(F.col("b.l"))
-        .scalar()
-    )
-    return df.withColumn(name, F.coalesce(F.col(label) == best, F.lit(False)))
+    known = F.col(metric).isNotNull() & F.col(label).isNotNull()
+    best = F.col(metric).desc() if highest else F.col(metric).asc()
+    rank = F.row_number().over(Window.orderBy(known.desc(), best, F.col(label)))
+    return df.withColumn(name, known & (rank == 1))
 
 
 def with_total_share(df: DataFrame, value: str, name: str) -> DataFrame:

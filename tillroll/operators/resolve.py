@@ -30,22 +30,21 @@ def normalise_status(c="order_status"):
     return F.lower(F.trim(F.col(c)))
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id: the version with the latest updated_at.
+def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """order_id and ``columns`` (all by default) of the version with the latest updated_at.
 
-    Versions tied on updated_at are taken as equal; the greatest whole row
+    Only the named columns are read and shuffled.
+
+    Versions tied on updated_at are taken as equal; the greatest row
     wins so the pick is deterministic.  order_status comes back normalised.
     """
-    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
+    rest = [c for c in ORDER_COLUMNS if c in (columns or ORDER_COLUMNS) and c not in ("order_id", "updated_at")]
     latest = orders.groupBy("order_id").agg(
         F.max(F.struct("updated_at", *rest)).alias("v")
     )
-    return latest.select(
-        "order_id",
-        *[F.col(f"v.{c}").alias(c) for c in rest if c != "order_status"],
-        normalise_status("v.order_status").alias("order_status"),
-        F.col("v.updated_at").alias("updated_at"),
-    ).select(*ORDER_COLUMNS)
+    value = {c: normalise_status(f"v.{c}") if c == "order_status" else F.col(f"v.{c}") for c in (*rest, "updated_at")}
+    wanted = columns or [c for c in ORDER_COLUMNS if c != "order_id"]
+    return latest.select("order_id", *(value[c].alias(c) for c in wanted))
 
 
 def resolved_products(products: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 
 def monthly_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct buying customers per month over non-cancelled orders."""
-    orders = latest_orders(read_table(spark, root, "shop_orders")).where(F.col("order_status") != "cancelled")
+    orders = latest_orders(read_table(spark, root, "shop_orders"), "order_status", "order_date", "customer_id").where(F.col("order_status") != "cancelled")
     return orders.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("buyers_approx"),
         F.count(F.lit(1)).alias("orders"),
@@ -32,7 +32,7 @@ def monthly_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def order_value_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per marketing source."""
-    orders = latest_orders(read_table(spark, root, "shop_orders")).select("order_id", "order_source")
+    orders = latest_orders(read_table(spark, root, "shop_orders"), "order_source")
     lines = read_table(spark, root, "order_lines")
     values = lines.groupBy("order_id").agg(
         F.sum(money(F.col("quantity") * F.col("unit_price"))).cast("double").alias("value")

@@ -30,7 +30,7 @@ from tillroll.sources.tables import read_table
 
 
 def daily_zip_states(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """(customer_id, day, zip): the address known for a customer on each day it was given."""
+    """(customer_id, day, zip): the address known for a customer on each day it was given; cancelled orders give none."""
     registered = customers.where(F.col("zip").isNotNull()).select(
         "customer_id",
         F.col("signup_date").alias("day"),
@@ -39,7 +39,9 @@ def daily_zip_states(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("order_id"),
         "zip",
     )
-    ordered = latest_orders(orders).where(F.col("zip").isNotNull() & F.col("order_date").isNotNull()).select(
+    latest = latest_orders(orders, "customer_id", "order_date", "order_status", "zip", "updated_at")
+    delivered_to = F.col("zip").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_status") != "cancelled")
+    ordered = latest.where(delivered_to).select(
         "customer_id", F.col("order_date").alias("day"), F.lit(1).alias("source"), "updated_at", "order_id", "zip"
     )
     states = registered.unionByName(ordered)
@@ -85,7 +87,7 @@ CUSTOMER_DIMENSION_HISTORY_SQL = with_ctes(RESOLVED_ORDERS_CTE, RESOLVED_ZIPS_CT
   from customers where zip is not null
   union all
   select customer_id, order_date, 1, updated_at, order_id, zip
-  from resolved_orders where zip is not null and order_date is not null)
+  from resolved_orders where zip is not null and order_date is not null and order_status <> 'cancelled')
 , daily as (
   select customer_id, day, zip
   from (select *, row_number() over (partition by customer_id, day

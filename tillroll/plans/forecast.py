@@ -176,20 +176,25 @@ class Member:
 
 # Three members: a shallow squared-loss model carries most weight, a deeper
 # absolute-loss model adds robustness to outlier days, a deeper squared-loss
-# model with another seed and subsample adds variety.
+# model with another subsample adds variety.
 REVENUE_MEMBERS = (
     Member(0.40, 3, "squared", 0.80, 42),
     Member(0.35, 4, "absolute", 0.80, 42),
-    Member(0.25, 4, "squared", 0.75, 99),
+    Member(0.25, 4, "squared", 0.75, 42),
 )
 RATIO_MEMBER = Member(1.0, 3, "squared", 0.80, 42)
 
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """Boosting rounds and learning rate of every member."""
+    """Learning of every member: a fit stops when another round no longer lowers the held-out error.
 
-    rounds: int = 12
+    One day in ``held_out_days`` of the training span is held out for that;
+    ``max_rounds`` is a ceiling that fits are not expected to reach.
+    """
+
+    max_rounds: int = 300
+    held_out_days: int = 5
     step: float = 0.15
     cost_max_depth: int = 3
     # Fits submitted at once from a thread pool, as Spark ML's tuners do;
@@ -203,7 +208,8 @@ def _gbt(member: Member, target: str, cfg: ModelConfig, depth_cap: int | None =
         featuresCol="features",
         labelCol=target,
         predictionCol="prediction",
-        maxIter=cfg.rounds,
+        maxIter=cfg.max_rounds,
+        validationIndicatorCol="held_out",
         maxDepth=depth,
         stepSize=cfg.step,
         subsamplingRate=member.subsample,
@@ -216,9 +222,11 @@ def _gbt(member: Member, target: str, cfg: ModelConfig, depth_cap: int | None =
 def _fit_all(train: DataFrame, specs, cfg: ModelConfig) -> list:
     """Fit one model per (target, member, depth_cap) spec, several at a time."""
 
+    held_out = F.pmod(F.xxhash64("Date"), F.lit(cfg.held_out_days)) == 0
+
     def fit(spec):
         target, member, depth_cap = spec
-        return _gbt(member, target, cfg, depth_cap).fit(train.where(F.col(target).isNotNull()))
+        return _gbt(member, target, cfg, depth_cap).fit(train.where(F.col(target).isNotNull()).withColumn("held_out", held_out))
 
     with ThreadPool(max(1, min(cfg.parallelism, len(specs)))) as pool:
         return pool.map(fit, specs)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import money, pct, safe_div
 from tillroll.operators.ranking import positions, with_constant, with_total_share
 from tillroll.operators.resolve import latest_orders, resolved_products, resolved_promotions, resolved_zip_areas
-from tillroll.plans.sql_common import RESOLVED_ORDERS_CTE, RESOLVED_PRODUCTS_CTE, with_ctes
+from tillroll.plans.sql_common import RESOLVED_ORDERS_CTE, RESOLVED_PRODUCTS_CTE, RESOLVED_ZIPS_CTE, with_ctes
 from tillroll.sources.tables import read_table
 
 
@@ -277,7 +277,7 @@ def channel_customer_reorder(spark: SparkSession, root: str) -> DataFrame:
     aggregate, which spreads a heavy customer over map-side partial counts.
     """
     customers = read_table(spark, root, "customers").select("customer_id", "acquisition_channel")
-    orders = latest_orders(read_table(spark, root, "shop_orders")).where(F.col("order_status") != "cancelled")
+    orders = latest_orders(read_table(spark, root, "shop_orders"), "order_status", "customer_id", "order_date").where(F.col("order_status") != "cancelled")
     reorderers = (
         orders.select("customer_id", "order_date").distinct()
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("dates"))
@@ -312,49 +312,48 @@ from c
 
 
 def region_customer_inventory_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """Each region's share of customers beside its share of the inventory to serve them.
+    """Each region's share of customers beside its share of the stock value.
 
-    Inventory carries no location, so a region's share of inventory is
-    estimated from where the stocked products sell: each product's latest
-    month stock value is split over regions in proportion to that product's
-    delivered units by delivery region.  gap_pct = inventory_pct -
-    customer_pct; positive means stock leans towards the region.
+    Stock lies where its warehouse keeps the product; of several depots the
+    smallest postal code counts.  Customers and stock without a known region
+    form a group of their own (null), so both shares sum to 100.  A positive
+    gap_pct means more customers than stock.
     """
     zips = resolved_zip_areas(read_table(spark, root, "zip_areas")).select("zip", "region")
-    customers = read_table(spark, root, "customers").select("zip").join(zips, "zip").groupBy("region").agg(
-        F.count(F.lit(1)).alias("customers")
-    )
-    customer_share = with_total_share(customers, "customers", "customer_pct")
-
-    orders = latest_orders(read_table(spark, root, "shop_orders")).where(F.col("order_status") == "delivered")
-    order_regions = orders.select("order_id", "zip").join(zips, "zip").select("order_id", "region")
-    units = (
-        read_table(spark, root, "order_lines").select("order_id", "product_id", "quantity")
-        .join(order_regions, "order_id")
-        .groupBy("product_id", "region").agg(F.sum("quantity").alias("units"))
-    )
-    product_units = units.groupBy("product_id").agg(F.sum("units").alias("product_units"))
-    split = units.join(product_units, "product_id").withColumn("w", safe_div(F.col("units"), F.col("product_units")))
-
-    inv = _latest_month_rows(read_table(spark, root, "inventory_snapshots"))
-    costs = _products(spark, root).select("product_id", "cogs")
-    stock_value = inv.join(costs, "product_id").groupBy("product_id").agg(
-        F.sum(F.col("stock_on_hand") * F.col("cogs")).alias("value")
-    )
-    regional = (
-        stock_value.join(split, "product_id")
-        .groupBy("region").agg(F.sum(F.col("value") * F.col("w")).alias("inventory_value"))
+    customers = read_table(spark, root, "customers").select("zip").groupBy("zip").agg(F.count(F.lit(1)).alias("customers"))
+    depots = read_table(spark, root, "stock_locations").groupBy("warehouse_id", "product_id").agg(F.min("zip").alias("zip"))
+    stock = (
+        _latest_month_rows(read_table(spark, root, "inventory_snapshots"))
+        .join(_products(spark, root).select("product_id", "cogs"), "product_id")
+        .join(depots, ["warehouse_id", "product_id"], "left")
+        .groupBy("zip")
+        .agg(F.sum(F.col("stock_on_hand") * F.col("cogs")).alias("stock_value"))
     )
-    inventory_share = with_total_share(regional, "inventory_value", "inventory_pct")
-    out = customer_share.join(inventory_share, "region", "full_outer")
-    return out.select(
-        "region",
-        F.col("customers").cast("bigint"),
-        "customer_pct",
-        "inventory_value",
-        "inventory_pct",
-        (F.col("inventory_pct") - F.col("customer_pct")).alias("gap_pct"),
+    both = customers.select("zip", "customers", F.lit(0.0).alias("stock_value")).unionByName(stock.select("zip", F.lit(0).alias("customers"), "stock_value"))
+    regions = both.join(zips, "zip", "left").groupBy("region").agg(
+        F.sum("customers").cast("bigint").alias("customers"), F.coalesce(F.sum("stock_value"), F.lit(0.0)).alias("stock_value")
     )
+    shares = with_total_share(with_total_share(regions, "customers", "customer_pct"), "stock_value", "inventory_pct")
+    gap = (F.col("customer_pct") - F.col("inventory_pct")).alias("gap_pct")
+    return shares.select("region", "customers", "customer_pct", "stock_value", "inventory_pct", gap)
+
+
+REGION_CUSTOMER_INVENTORY_MISMATCH_SQL = with_ctes(RESOLVED_PRODUCTS_CTE, RESOLVED_ZIPS_CTE) + """
+, depots as (select warehouse_id, product_id, min(zip) as zip from stock_locations group by 1, 2)
+, latest as (select distinct * from inventory_snapshots where snapshot_date = (select max(snapshot_date) from inventory_snapshots))
+, s as (select z.region, sum(i.stock_on_hand * p.cogs) as stock_value
+        from latest i join resolved_products p on i.product_id = p.product_id
+        left join depots d on i.warehouse_id = d.warehouse_id and i.product_id = d.product_id
+        left join resolved_zips z on d.zip = z.zip group by z.region)
+, c as (select z.region, count(*) as customers from customers u left join resolved_zips z on u.zip = z.zip group by z.region)
+, j as (select coalesce(c.region, s.region) as region, coalesce(customers, 0)::bigint as customers,
+               coalesce(stock_value, 0)::double as stock_value
+        from c full outer join s on c.region is not distinct from s.region)
+select region, customers, 100.0 * customers / sum(customers) over () as customer_pct, stock_value,
+       100.0 * stock_value / nullif(sum(stock_value) over (), 0) as inventory_pct,
+       100.0 * customers / sum(customers) over () - 100.0 * stock_value / nullif(sum(stock_value) over (), 0) as gap_pct
+from j
+"""
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

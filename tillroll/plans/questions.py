@@ -28,8 +28,8 @@ from tillroll.sources.tables import read_table
 AS_OF_DATE = "2022-12-31"
 
 
-def _orders(spark, root) -> DataFrame:
-    return latest_orders(read_table(spark, root, "shop_orders"))
+def _orders(spark, root, *columns) -> DataFrame:
+    return latest_orders(read_table(spark, root, "shop_orders"), *columns)
 
 
 def _products(spark, root) -> DataFrame:
@@ -46,7 +46,7 @@ def line_revenue():
 
 def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Resolved orders per normalised status with their share of all orders."""
-    counts = _orders(spark, root).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+    counts = _orders(spark, root, "order_status").groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
     return with_total_share(counts, "orders", "share_pct")
 
 
@@ -63,7 +63,7 @@ def reorder_gap_median(spark: SparkSession, root: str, status: str = "delivered"
     by the number of calendar days, however many orders a customer (such as
     the shared guest account) places.
     """
-    pairs = _orders(spark, root).where(F.col("order_status") == status).select("customer_id", "order_date").distinct()
+    pairs = _orders(spark, root, "order_status", "customer_id", "order_date").where(F.col("order_status") == status).select("customer_id", "order_date").distinct()
     w = Window.partitionBy("customer_id").orderBy("order_date")
     gaps = pairs.select("customer_id", F.datediff("order_date", F.lag("order_date").over(w)).alias("gap")).where(
         F.col("gap").isNotNull()
@@ -87,7 +87,7 @@ from gaps where gap is not null
 def cancelled_payment_method(spark: SparkSession, root: str) -> DataFrame:
     """Most common order payment method among cancelled orders."""
     counts = (
-        _orders(spark, root)
+        _orders(spark, root, "order_status", "payment_method")
         .where((F.col("order_status") == "cancelled") & F.col("payment_method").isNotNull())
         .groupBy("payment_method")
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -139,7 +139,7 @@ from shop_orders group by 1, 2
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k products with the highest delivered revenue, with their position."""
-    delivered = _orders(spark, root).where(F.col("order_status") == "delivered").select("order_id")
+    delivered = _orders(spark, root, "order_status").where(F.col("order_status") == "delivered").select("order_id")
     lines = read_table(spark, root, "order_lines")
     per_product = (
         lines.join(delivered, "order_id", "left_semi")
@@ -183,7 +183,7 @@ def region_delivered_revenue(spark: SparkSession, root: str) -> DataFrame:
     lines twice.  Orders meet geography before lines do: the order side is
     the smaller one to fan out.
     """
-    delivered = _orders(spark, root).where((F.col("order_status") == "delivered") & F.col("zip").isNotNull())
+    delivered = _orders(spark, root, "order_status", "zip").where((F.col("order_status") == "delivered") & F.col("zip").isNotNull())
     geo = read_table(spark, root, "zip_areas").select("zip", "region")
     order_regions = delivered.select("order_id", "zip").join(geo, "zip").select("order_id", "region")
     lines = read_table(spark, root, "order_lines").select("order_id", line_revenue().alias("rev"))
@@ -205,17 +205,18 @@ from r
 def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gross sales, discounts, units, orders and returned units per category.
 
-    Lines are first reduced to one row per (order, product) with their month
-    and category; returns join at that grain, so each return row counts once
-    however often its product repeats on the order.
+    Lines are first reduced to one row per (order, product) with their month;
+    returns join at that grain, so each return row counts once however often
+    its product repeats on the order.  Categories join last: the final
+    aggregate deals the rows out anew, so a best-selling product's partition
+    of that join can be split.
     """
-    orders = _orders(spark, root).select("order_id", "order_date")
+    orders = _orders(spark, root, "order_date").select("order_id", "order_date")
     products = _products(spark, root).select("product_id", "category")
     lines = read_table(spark, root, "order_lines")
     per_pair = (
         lines.join(orders, "order_id")
-        .join(products, "product_id", "left")
-        .groupBy("order_id", "product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category")
+        .groupBy("order_id", "product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").alias("units"),
@@ -228,7 +229,7 @@ def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("order_id", "product_id")
         .agg(F.sum("return_quantity").alias("returned_units"))
     )
-    joined = per_pair.join(returned, ["order_id", "product_id"], "left")
+    joined = per_pair.join(returned, ["order_id", "product_id"], "left").join(products, "product_id", "left")
     return joined.groupBy("year", "month", "category").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("double").alias("units"),
@@ -259,7 +260,7 @@ from agg a left join ret r on a.year = r.year and a.month = r.month and a.catego
 
 def customer_order_summary(spark: SparkSession, root: str, as_of: str = AS_OF_DATE) -> DataFrame:
     """Recency, frequency and spend per customer over non-cancelled orders."""
-    orders = _orders(spark, root).where(F.col("order_status") != "cancelled").select("order_id", "customer_id", "order_date")
+    orders = _orders(spark, root, "order_status", "customer_id", "order_date").where(F.col("order_status") != "cancelled").select("order_id", "customer_id", "order_date")
     lines = read_table(spark, root, "order_lines").select("order_id", line_revenue().alias("rev"))
     spend_per_order = lines.groupBy("order_id").agg(F.sum(money("rev")).alias("spend"))
     per_customer = (
@@ -303,7 +304,7 @@ def age_group_order_rate(spark: SparkSession, root: str) -> DataFrame:
     customers = read_table(spark, root, "customers").select("customer_id", "age_group")
     per_group = customers.where(F.col("age_group").isNotNull()).groupBy("age_group").agg(F.count(F.lit(1)).alias("customers"))
     orders = (
-        _orders(spark, root)
+        _orders(spark, root, "customer_id")
         .select("customer_id")
         .join(customers, "customer_id")
         .where(F.col("age_group").isNotNull())
@@ -380,15 +381,12 @@ from c
 def size_return_rate(spark: SparkSession, root: str) -> DataFrame:
     """Return records per order line for each product size; the highest flagged."""
     sizes = _products(spark, root).select("product_id", "size")
-    returns = (
-        read_table(spark, root, "product_returns").select("product_id").join(sizes, "product_id")
-        .groupBy("size").agg(F.count(F.lit(1)).alias("returns"))
-    )
-    lines = (
-        read_table(spark, root, "order_lines").select("product_id").join(sizes, "product_id")
-        .groupBy("size").agg(F.count(F.lit(1)).alias("lines"))
-    )
-    rates = returns.join(lines, "size", "full_outer").withColumn(
+    per_product = [
+        read_table(spark, root, table).groupBy("product_id").agg(F.count(F.lit(1)).alias(name))
+        for table, name in (("product_returns", "returns"), ("order_lines", "lines"))
+    ]
+    counts = per_product[0].join(per_product[1], "product_id", "full_outer")
+    rates = counts.join(sizes, "product_id").groupBy("size").agg(F.sum("returns").alias("returns"), F.sum("lines").alias("lines")).withColumn(
         "return_rate", safe_div(F.col("returns").cast("double"), F.col("lines").cast("double"))
     )
     return flag_answer(rates, "return_rate", "size").select(
@@ -477,16 +475,16 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     The cohort is the month of signup_date; a customer is active in a month
     with at least one non-cancelled order dated in it.  Distinct (customer,
     month) pairs come first, so a customer with many orders (such as the
-    shared guest account) adds at most one row per month.  Months before the
-    sign-up month are left out, and only cells with an active customer are
-    listed.
+    shared guest account) adds at most one row per month.  Every cohort lists
+    all months from its own to the last month with an order, also those in
+    which nobody ordered.
     """
     customers = read_table(spark, root, "customers").select(
         "customer_id", F.trunc("signup_date", "month").alias("cohort_month")
     )
     sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
     active = (
-        _orders(spark, root)
+        _orders(spark, root, "order_status", "customer_id", "order_date")
         .where((F.col("order_status") != "cancelled") & F.col("order_date").isNotNull())
         .select("customer_id", F.trunc("order_date", "month").alias("order_month"))
         .distinct()
@@ -503,12 +501,16 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("cohort_month", "months_since_signup")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return cells.join(sizes, "cohort_month").select(
+    last = active.agg(month_index(F.max("order_month"))).scalar()
+    span = (last - month_index("cohort_month")).cast("int")
+    months = F.explode(F.when(span >= 0, F.sequence(F.lit(0), span))).alias("months_since_signup")
+    grid = sizes.select("cohort_month", "cohort_customers", months)
+    return grid.join(cells, ["cohort_month", "months_since_signup"], "left").select(
         "cohort_month",
         "months_since_signup",
         F.col("cohort_customers").cast("bigint").alias("cohort_customers"),
-        F.col("active_customers").cast("bigint").alias("active_customers"),
-        pct("active_customers", "cohort_customers").alias("retention_pct"),
+        F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+        pct(F.coalesce("active_customers", F.lit(0)), "cohort_customers").alias("retention_pct"),
     )
 
 
@@ -522,11 +524,15 @@ CUSTOMER_COHORT_RETENTION_SQL = with_ctes(RESOLVED_ORDERS_CTE) + """
                     - (year(c.cohort_month) * 12 + month(c.cohort_month)))::int as months_since_signup,
                    count(*) as active_customers
             from a join c on a.customer_id = c.customer_id
-            group by 1, 2)
-select cells.cohort_month, months_since_signup, cohort_customers::bigint as cohort_customers,
-       active_customers::bigint as active_customers, 100.0 * active_customers / cohort_customers as retention_pct
-from cells join sizes on cells.cohort_month = sizes.cohort_month
-where months_since_signup >= 0
+            group by 1, 2),
+grid as (select cohort_month, cohort_customers,
+                unnest(range((select max(year(order_month) * 12 + month(order_month)) from a)
+                             - (year(cohort_month) * 12 + month(cohort_month)) + 1))::int as months_since_signup
+         from sizes)
+select g.cohort_month, g.months_since_signup, g.cohort_customers::bigint as cohort_customers,
+       coalesce(c.active_customers, 0)::bigint as active_customers,
+       100.0 * coalesce(c.active_customers, 0) / g.cohort_customers as retention_pct
+from grid g left join cells c on g.cohort_month = c.cohort_month and g.months_since_signup = c.months_since_signup
 """
 
 

@@ -31,10 +31,16 @@ def payments_by_order(payments: DataFrame) -> DataFrame:
 
 
 def returns_by_line(returns: DataFrame) -> DataFrame:
-    """Per (order_id, product_id): first date and reason, totals and the returned flag."""
+    """Per (order_id, product_id): first date and reason, totals and the returned flag.
+
+    ``return_date`` is the earliest date; ``first_return_date`` is the date of
+    the first dated record by return_id, as the reason is of the first with one.
+    """
     reason = F.when(F.col("return_reason").isNotNull(), F.struct("return_id", "return_reason"))
+    dated = F.when(F.col("return_date").isNotNull(), F.struct("return_id", "return_date"))
     return returns.groupBy("order_id", "product_id").agg(
         F.min("return_date").alias("return_date"),
+        F.min(dated).getField("return_date").alias("first_return_date"),
         F.min(reason).getField("return_reason").alias("return_reason"),
         F.sum("return_quantity").cast("double").alias("return_quantity"),
         money_sum("refund_amount").alias("refund_amount"),
@@ -109,7 +115,7 @@ def payments_per_order(spark: SparkSession, root: str) -> DataFrame:
 
 def returns_per_line(spark: SparkSession, root: str) -> DataFrame:
     """Return records rolled up to one row per order and product."""
-    return returns_by_line(read_table(spark, root, "product_returns"))
+    return returns_by_line(read_table(spark, root, "product_returns")).drop("first_return_date")
 
 
 def reviews_per_line(spark: SparkSession, root: str) -> DataFrame:

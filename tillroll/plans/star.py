@@ -122,10 +122,16 @@ def dim_customers_build(spark: SparkSession, root: str) -> DataFrame:
 def fact_lookup_sides(orders: DataFrame, payments: DataFrame, returns: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
     """The four lookup sides, each one row per join key."""
     return {
-        "orders": latest_orders(orders).select("order_id", "customer_id", "order_date"),
+        "orders": latest_orders(orders, "customer_id", "order_date"),
         "payments": payments_by_order(payments).select("order_id", "payment_method", "total_payment"),
         "returns": returns_by_line(returns).select(
-            "order_id", "product_id", "return_date", "return_reason", "return_quantity", "refund_amount", "is_returned"
+            "order_id",
+            "product_id",
+            F.col("first_return_date").alias("return_date"),
+            "return_reason",
+            "return_quantity",
+            "refund_amount",
+            "is_returned",
         ),
         "reviews": reviews_by_line(reviews).select("order_id", "product_id", "review_date", "rating", "review_title"),
     }
@@ -184,15 +190,15 @@ def join_audit(lines: DataFrame, sides: dict[str, DataFrame], validate: bool = T
     """One row per fact join: key duplicates, row expansion and unmatched rows.
 
     The fact is built once with marker columns; one aggregate over it gives
-    every join's counts.  The lookup sides are grouped per join key, so no
-    join expands the lines and each join's left rows equal the fact rows.
+    every join's counts.  Left rows are counted on the order lines themselves
+    and result rows on the joined fact, so a join that multiplies lines shows.
     """
     fact = fact_with_markers(lines, sides, validate)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for name, _, _ in FACT_JOINS:
         aggs.append(F.sum(F.when(F.col(f"_c_{name}"), 1).otherwise(0)).alias(f"complete_{name}"))
         aggs.append(F.sum(F.when(F.col(f"_m_{name}").isNull(), 1).otherwise(0)).alias(f"anti_{name}"))
-    counts = fact.agg(*aggs)
+    counts = with_constant(fact.agg(*aggs), lines.agg(F.count(F.lit(1)).alias("line_rows")))
     rows = []
     for position, (name, keys, _) in enumerate(FACT_JOINS):
         left_extra = extra_key_rows(lines, list(keys)).withColumnRenamed("extra", "left_extra_keys")
@@ -202,12 +208,12 @@ def join_audit(lines: DataFrame, sides: dict[str, DataFrame], validate: bool = T
             .select(
                 F.lit(position).alias("_pos"),
                 F.lit(name).alias("join_name"),
-                F.col("rows").cast("bigint").alias("left_rows"),
+                F.col("line_rows").cast("bigint").alias("left_rows"),
                 F.col("left_extra_keys").cast("bigint").alias("left_extra_keys"),
                 F.col("right_extra_keys").cast("bigint").alias("right_extra_keys"),
                 F.col("rows").cast("bigint").alias("result_rows"),
-                F.try_divide(F.col("rows") * 100.0, F.col("rows")).alias("expansion_pct"),
-                (F.col("rows") - F.col(f"complete_{name}")).cast("bigint").alias("unmatched_rows"),
+                F.try_divide(F.col("rows") * 100.0, F.col("line_rows")).alias("expansion_pct"),
+                (F.col("line_rows") - F.col(f"complete_{name}")).cast("bigint").alias("unmatched_rows"),
                 F.col(f"anti_{name}").cast("bigint").alias("anti_rows"),
             )
         )
@@ -395,7 +401,7 @@ LOOKUP_SIDES_SQL = """
                  coalesce(array_to_string(list_sort(list_distinct(list(payment_method)
                      filter (where payment_method is not null and payment_method <> 'nan'))), ', '), '') as payment_method
           from payments group by order_id)
-, ret as (select order_id, product_id, min(return_date) as return_date,
+, ret as (select order_id, product_id, arg_min(return_date, return_id) filter (where return_date is not null) as return_date,
                  arg_min(return_reason, return_id) filter (where return_reason is not null) as return_reason,
                  sum(return_quantity)::double as return_quantity, sum(refund_amount)::double as refund_amount, 1 as is_returned
           from product_returns group by order_id, product_id)

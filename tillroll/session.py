@@ -43,7 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
     for key, value in JOB_CONF.items():
-        if key.startswith("spark.sql.") and "stateStore" not in key:
+        if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
 

@@ -10,9 +10,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Overwrite a Parquet table; partition columns become folders.
 
     Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per partition per task.
+    files per partition; a partition with much more data than the others is
+    split over several tasks at run time.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import apply_job_conf
+
 # The raw tables the star-schema build reads, in build order.
 STAR_INPUTS = (
     "products",
@@ -31,7 +33,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table as a DataFrame (Parquet: pushdown and column pruning apply)."""
+    """One raw table as a DataFrame (Parquet: pushdown and column pruning apply).
+
+    Every job starts here, so this also gives the session the settings that
+    the jobs rely on.
+    """
+    apply_job_conf(spark)
     return spark.read.parquet(table_path(root, name))
 
 

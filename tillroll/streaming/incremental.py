@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans.star import FACT_TRANSACTION_COLUMNS, fact_transactions
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, materialize
 from tillroll.sources.tables import read_table
 
 SOURCES = ("order_lines", "shop_orders", "payments", "product_returns", "product_reviews")
@@ -57,30 +57,30 @@ class IncrementalFact:
         missing = [t for t in SOURCES if t not in tables]
         if missing:
             raise ValueError(f"batch {batch_id} lacks sources {missing}")
+        # Marks the folder of merged batches before anything lands, so a stop in
+        # the first batch leaves it pending.
+        self.spark.createDataFrame([], "batch long").write.mode("ignore").parquet(f"{self.base}/done/batch=-1")
         touched = None
         for name in SOURCES:
             rows = tables[name]
             rows.sortWithinPartitions("order_id").write.mode("overwrite").parquet(f"{self._landing(name)}/batch={batch_id}")
             ranges = self._range(rows).select("order_range").distinct()
             touched = ranges if touched is None else touched.union(ranges)
-        # The touched ranges are one number per order-id range of the batch,
-        # bounded by the id span divided by range_width.
-        ranges = sorted(r["order_range"] for r in touched.distinct().collect())
-        if ranges:
+        ranges = materialize(touched.distinct())
+        if not ranges.isEmpty():
             self._rebuild(ranges, {name: tables[name].schema for name in SOURCES})
         self._mark_done(batch_id)
 
-    def _landed(self, name: str, schema, ranges: list[int]) -> DataFrame:
+    def _landed(self, name: str, schema, ranges: DataFrame) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
         landed = self.spark.read.schema(full).parquet(self._landing(name))
-        w = self.range_width
         # The span bound is pushed to the Parquet scan (row groups outside it
-        # are skipped); the range test then keeps exactly the touched ranges.
-        span = (F.col("order_id") >= min(ranges) * w) & (F.col("order_id") < (max(ranges) + 1) * w)
-        in_ranges = F.floor(F.col("order_id") / w).cast("bigint").isin(ranges)
-        return landed.where(span).where(in_ranges).drop("batch")
+        # are skipped); the join then keeps exactly the touched ranges.
+        low, high = ranges.agg(F.min("order_range"), F.max("order_range")).first()
+        span = (F.col("order_id") >= low * self.range_width) & (F.col("order_id") < (high + 1) * self.range_width)
+        return self._range(landed.where(span)).join(ranges, "order_range", "left_semi").drop("order_range", "batch")
 
-    def _rebuild(self, ranges: list[int], schemas) -> None:
+    def _rebuild(self, ranges: DataFrame, schemas) -> None:
         t = {name: self._landed(name, schemas[name], ranges) for name in SOURCES}
         fact = fact_transactions(
             t["order_lines"], t["shop_orders"], t["payments"], t["product_returns"], t["product_reviews"], validate=False
