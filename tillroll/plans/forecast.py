@@ -187,13 +187,13 @@ RATIO_MEMBER = Member(1.0, 3, "squared", 0.80, 42)
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """Learning of every member: a fit stops when another round no longer lowers the held-out error.
+    """Learning of every member: the rounds are those with the smallest error on held-out days.
 
-    One day in ``held_out_days`` of the training span is held out for that;
-    ``max_rounds`` is a ceiling that fits are not expected to reach.
+    A trial fit of ``max_rounds`` leaves out one day in ``held_out_days`` and
+    is scored on them after each round; the final fit uses all days.
     """
 
-    max_rounds: int = 300
+    max_rounds: int = 60
     held_out_days: int = 5
     step: float = 0.15
     cost_max_depth: int = 3
@@ -202,14 +202,13 @@ class ModelConfig:
     parallelism: int = 4
 
 
-def _gbt(member: Member, target: str, cfg: ModelConfig, depth_cap: int | None = None) -> GBTRegressor:
+def _gbt(member: Member, target: str, cfg: ModelConfig, rounds: int, depth_cap: int | None = None) -> GBTRegressor:
     depth = min(member.depth, depth_cap) if depth_cap else member.depth
     return GBTRegressor(
         featuresCol="features",
         labelCol=target,
         predictionCol="prediction",
-        maxIter=cfg.max_rounds,
-        validationIndicatorCol="held_out",
+        maxIter=rounds,
         maxDepth=depth,
         stepSize=cfg.step,
         subsamplingRate=member.subsample,
@@ -226,7 +225,10 @@ def _fit_all(train: DataFrame, specs, cfg: ModelConfig) -> list:
 
     def fit(spec):
         target, member, depth_cap = spec
-        return _gbt(member, target, cfg, depth_cap).fit(train.where(F.col(target).isNotNull()).withColumn("held_out", held_out))
+        known = train.where(F.col(target).isNotNull())
+        trial = _gbt(member, target, cfg, cfg.max_rounds, depth_cap).fit(known.where(~held_out))
+        errors = trial.evaluateEachIteration(known.where(held_out), member.loss)
+        return _gbt(member, target, cfg, errors.index(min(errors)) + 1, depth_cap).fit(known)
 
     with ThreadPool(max(1, min(cfg.parallelism, len(specs)))) as pool:
         return pool.map(fit, specs)
