@@ -180,10 +180,16 @@ def _scan(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def ordinary_paragraphs(documents: DataFrame, most: int = ORDINARY_PARAGRAPHS) -> list[str]:
-    """At most ``most`` documents' last paragraphs, without the word licence and not too long, chosen by hash."""
+    """At most ``most`` documents' last paragraphs, without the word licence and not too long, chosen by hash.
+
+    Paragraphs are first thinned out to about that number, so what the tasks
+    send to the driver does not grow with the corpus.
+    """
     line = F.element_at(F.split("text", "\n"), -1)
     plain = documents.select(line.alias("line")).where(F.length("line").between(1, MAX_SAMPLE_CHARS) & ~F.lower("line").rlike("licen[cs]e"))
-    return [row["line"] for row in plain.orderBy(F.xxhash64("line"), "line").limit(most).collect()]
+    slot, slots = F.pmod(F.xxhash64("line"), F.lit(1 << 40)), 1 << 40
+    share = min(1.0, 1.2 * most / max(1, plain.count()))
+    return [row["line"] for row in plain.where(slot < int(share * slots)).orderBy(slot, "line").limit(most).collect()]
 
 
 def licence_notices(documents: DataFrame) -> DataFrame:
