@@ -145,7 +145,7 @@ def _best_condition(names: list[str], x: np.ndarray, bad: np.ndarray) -> tuple[f
     return best
 
 
-def learn_rules(names: list[str], x: np.ndarray, bad: np.ndarray, max_rules: int = 12, max_conditions: int = 4, min_precision: float = 0.9, min_covered: int = 5) -> list[Rule]:
+def learn_rules(names: list[str], x: np.ndarray, bad: np.ndarray, max_rules: int = 12, max_conditions: int = 4, min_precision: float = 0.98, min_covered: int = 5) -> list[Rule]:
     """Ordered rules whose conjunctions each pick out rows flagged in ``bad``.
 
     Rows keep their order, so equal input gives equal rules.  Learning stops
@@ -192,6 +192,7 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     )
     # The labelled side has at most max_labelled short rows.
     stats = documents.select("doc_id", "text").join(F.broadcast(graded), "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
+    stats = stats.where(~base_failed(F.col("stats")))  # what the fixed rules reject needs no learned one
     named = features(F.col("stats"))
     rows = stats.select("doc_id", "quality", *(c.alias(n) for n, c in named.items())).toPandas()
     rows = rows.sort_values(["doc_id", *named]).drop_duplicates()
