@@ -371,3 +371,29 @@ def test_promoted_line_return_rate_counts_lines_once(spark, tmp_path):
     assert got == sorted(
         [("Casual", True, 1, 1, 100.0), ("Casual", False, 1, 0, 0.0), ("Formal", False, 1, 1, 100.0), (None, False, 1, 0, 0.0)], key=str
     )
+
+
+def test_fact_takes_the_return_date_of_the_first_dated_return(spark):
+    from tillroll.plans.rollups import returns_by_line
+
+    # Made-up returns: the record with the smaller id was made later, one before it has no date.
+    rows = [("R0", 1, 7, None, "size"), ("R1", 1, 7, d("2021-03-09"), None), ("R2", 1, 7, d("2021-03-01"), "colour")]
+    returns = spark.createDataFrame(
+        [(*r, 1.0, 5.0) for r in rows],
+        "return_id string, order_id long, product_id long, return_date date, return_reason string, return_quantity double, refund_amount double",
+    )
+    line = returns_by_line(returns).first()
+    assert (line.return_date, line.first_return_date, line.return_reason) == (d("2021-03-01"), d("2021-03-09"), "size")
+
+
+def test_a_dominant_month_is_written_by_several_tasks(spark, tmp_path):
+    from tillroll.sources.sinks import write_table
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "uuid() as note", "if(id % 100 = 0, 1, 2) as month")
+        write_table(rows, str(tmp_path / "t"), ["month"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "t" / "month=2").glob("*.parquet"))) > 3
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 300_000

@@ -127,3 +127,21 @@ def test_incremental_fact_equals_full_build(spark, small):
     fact.merge_batch(0, {n: df.where(F.col("_b") == 0).drop("_b") for n, df in sliced.items()})
     assert_same_rows(fact.current(), full.toPandas())
     assert fact.pending_batches() == []
+
+
+def test_incremental_fact_restarts_after_a_stop_in_the_first_batch(spark, sf0001, tmp_path, monkeypatch):
+    from tillroll.plans.star import fact_transactions_build
+    from tillroll.sources.tables import read_table
+    from tillroll.streaming.incremental import SOURCES, IncrementalFact
+
+    tables = {name: read_table(spark, sf0001, name) for name in SOURCES}
+    fact = IncrementalFact(spark, str(tmp_path / "fact"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(fact, "_rebuild", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            fact.merge_batch(0, tables)
+    assert fact.pending_batches() == ["0"]
+    fact.merge_batch(0, tables)
+    assert fact.pending_batches() == []
+    full = fact_transactions_build(spark, sf0001)
+    assert fact.current().exceptAll(full).isEmpty() and fact.current().count() == full.count()

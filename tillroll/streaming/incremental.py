@@ -100,7 +100,7 @@ class IncrementalFact:
 
     def pending_batches(self) -> list[str]:
         """Batches landed but not marked merged (to merge again after a stop)."""
-        landed = self.spark.read.parquet(self._landing("order_lines")).select("batch").distinct()
+        landed = self.spark.read.parquet(self._landing("order_lines")).select(F.col("batch").cast("string")).distinct()
         done = self.spark.read.parquet(f"{self.base}/done").select(F.col("batch").cast("string"))
         return sorted(r["batch"] for r in landed.join(done, "batch", "left_anti").collect())
 
