@@ -102,6 +102,14 @@ def test_benchmark_passages(spark, odd):
     assert decontamination.drop_contaminated(odd, benchmark.where("false")).count() == len(ODD_TEXTS)
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    item, clean = prose(1, 60), prose(2, 60)
+    rows = [(None, f"{clean} {item}"), (7, item), (7, clean), (8, None)]
+    benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert [tuple(r) for r in kept] == rows[2:]
+
+
 def test_fingerprints_of_every_near_window_are_found():
     import numpy as np
 
@@ -272,6 +280,13 @@ def test_near_copies(spark, odd):
     assert near_copies.near_copies(odd.where("false")).count() == 0
 
 
+def test_one_document_stays_of_each_group(spark):
+    copy, other = prose(1, 300), prose(2, 300)
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (None, copy), (None, prose(3, 300)), (None, prose(3, 300)), (4, None), (5, "")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, kept)) == sorted(f"Row(doc_id={i!r}, text={t!r})" for i, t in [(1, copy), (2, other), (None, prose(3, 300)), (4, None)])
+
+
 def test_links_form_long_chains(spark):
     rng = random.Random(9)
     chain = [rng.getrandbits(64)]

@@ -26,7 +26,9 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm import text_arrays as ta
 from tillroll.sources.tables import read_table
@@ -109,7 +111,10 @@ def index_items(ids: list[int], texts: list[str]) -> dict[int, Items]:
     return index
 
 
-def _search(index: dict[int, Items], min_similarity: float, max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+Matches = dict[tuple[int, int], tuple[float, int, int]]
+
+
+def _matcher(index: dict[int, Items], min_similarity: float, max_bits: int) -> Callable[[ta.Texts], Matches]:
     listed = np.unique(np.concatenate([items.shingles.ravel() for items in index.values()])) if index else np.zeros(0, np.uint64)
     flags = np.zeros(1 << 16, bool)
     flags[(listed >> np.uint64(48)).astype(int)] = True
@@ -119,14 +124,14 @@ def _search(index: dict[int, Items], min_similarity: float, max_bits: int) -> Ca
         hit[hit] = np.isin(keys[hit], listed)
         return hit
 
-    def of_piece(piece: ta.Texts) -> dict[tuple[int, int], tuple[float, int, int]]:
+    def of_piece(piece: ta.Texts) -> Matches:
         """Best match per text and item: similarity, first word and number of words."""
         keys, owner, word = _shingles(piece)
         hit = in_benchmark(keys)
         busy = np.isin(owner, np.unique(owner[hit]))
         keys, owner, word, hit = keys[busy], owner[busy], word[busy], hit[busy]
         known = np.concatenate([[0], np.cumsum(hit)])
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        best: Matches = {}
         for size, items in index.items():
             needed = 2 * min_similarity / (1 + min_similarity) * size - 1e-9
             starts = np.flatnonzero(known[size:] - known[:-size] >= needed) if len(keys) >= size else np.zeros(0, int)
@@ -139,6 +144,12 @@ def _search(index: dict[int, Items], min_similarity: float, max_bits: int) -> Ca
                     best[pair] = alike, int(word[at]), size + SHINGLE_WORDS - 1
         return best
 
+    return of_piece
+
+
+def _search(of_piece: Callable[[ta.Texts], Matches]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of ``MATCHES`` for the documents of a task."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
@@ -154,20 +165,44 @@ def _search(index: dict[int, Items], min_similarity: float, max_bits: int) -> Ca
     return search
 
 
+def _repeats_item(of_piece: Callable[[ta.Texts], Matches]) -> Column:
+    """Whether a document's text matches any item."""
+
+    @F.arrow_udf(T.BooleanType())
+    def repeats(text: pa.Array) -> pa.Array:
+        found = np.zeros(len(text), bool)
+        for piece in ta.pieces(text):
+            found[[piece.first_row + row for row, _ in of_piece(piece)]] = True
+        return pa.array(found)
+
+    return repeats("text")
+
+
+def _matchers(benchmark: DataFrame, min_similarity: float, max_bits: int) -> Iterator[Callable[[ta.Texts], Matches]]:
+    """One matcher for each block of benchmark items."""
+    items = benchmark.select("item_id", "text").dropna().toLocalIterator()
+    for block in batched(items, BLOCK_ITEMS):
+        yield _matcher(index_items([r["item_id"] for r in block], [r["text"] for r in block]), min_similarity, max_bits)
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
     """Where documents repeat benchmark items: one row per document and item, at the most similar place."""
     found = documents.sparkSession.createDataFrame([], MATCHES)
-    items = benchmark.select("item_id", "text").dropna().toLocalIterator()
-    for number, block in enumerate(batched(items, BLOCK_ITEMS)):
-        index = index_items([r["item_id"] for r in block], [r["text"] for r in block])
-        matches = documents.select("doc_id", "text").mapInArrow(_search(index, min_similarity, max_bits), MATCHES)
+    for number, of_piece in enumerate(_matchers(benchmark, min_similarity, max_bits)):
+        matches = documents.select("doc_id", "text").mapInArrow(_search(of_piece), MATCHES)
         found = found.union(matches) if number else matches
     return found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item, with their columns."""
-    return documents.join(benchmark_matches(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents that repeat no benchmark item, with their columns.
+
+    Each text is judged where it is read, so nothing is shuffled, and rows
+    without an id or with a repeated one are judged by their own text.
+    """
+    for of_piece in _matchers(benchmark, min_similarity, max_bits):
+        documents = documents.where(~_repeats_item(of_piece))
+    return documents
 
 
 def document_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ fingerprint and are grouped before the tables are filled.
 Defined results for odd rows: a text without words (or null) has fingerprint
 zero and is linked like any other; a row without an id keeps its fingerprint
 and belongs to the component of its near copies, or to none (null) if no near
-copy has an id; rows that repeat an id are one document.
+copy has an id.  Different texts under one id are rows of their own: each has
+its fingerprint and its component.
 """
 
 from __future__ import annotations
@@ -147,19 +148,26 @@ def components(links: DataFrame) -> DataFrame:
         labels = near.union(jumped).groupBy("node").agg(F.min("reached").alias("component"))
 
 
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """Fingerprint (``print``) and ``component`` (smallest id reachable) of every document."""
-    prints = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("print")))
+    """Fingerprint (``print``) and ``component`` (smallest id reachable) of every document; ``row`` is a hash of id and text."""
+    prints = materialize(documents.select("doc_id", _row().alias("row"), simhash("text", shingle_words).alias("print")))
     nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
     linked = components(link_fingerprints(nodes.where(F.col("node").isNotNull()), radius))
     groups = nodes.join(linked, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    return prints.join(groups, "print").select("doc_id", "print", "component")
+    return prints.join(groups, "print").select("doc_id", "row", "print", "component")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """The documents without those that have a near copy of smaller id; rows without an id stay."""
-    copies = near_copies(documents, shingle_words, radius).where(F.col("doc_id") != F.col("component"))
-    return documents.join(copies.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """One document of each component, that of the smallest id; rows of no component stay once per fingerprint."""
+    alone = F.when(F.col("component").isNull(), F.col("print"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = near_copies(documents, shingle_words, radius).groupBy("component", alone).agg(F.min(order)["row"].alias("row"))
+    rows = documents.select(_row().alias("row"), F.struct("*").alias("document"))
+    return rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

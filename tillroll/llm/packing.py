@@ -115,9 +115,11 @@ class WordTokenizer:
             words = _STOP.sub(rb" \g<0>", block).split()
             if len(self._known) > CACHED_WORDS:
                 self._known = dict(islice(self._known.items(), CACHED_WORDS // 2, None))
-            if new := set(words).difference(self._known):
-                self._learn([w.decode() for w in new])
-            ids.append(b"".join(map(self._known.__getitem__, words)))
+            try:
+                ids.append(b"".join(map(self._known.__getitem__, words)))
+            except KeyError:
+                self._learn([w.decode() for w in set(words).difference(self._known)])
+                ids.append(b"".join(map(self._known.__getitem__, words)))
         return b"".join(ids)
 
 

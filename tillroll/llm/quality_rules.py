@@ -194,8 +194,9 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     stats = documents.select("doc_id", "text").join(F.broadcast(graded), "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
     stats = stats.where(~base_failed(F.col("stats")))  # what the fixed rules reject needs no learned one
     named = features(F.col("stats"))
-    rows = stats.select("doc_id", "quality", *(c.alias(n) for n, c in named.items())).toPandas()
-    rows = rows.sort_values(["doc_id", *named]).drop_duplicates()
+    # A repeated id counts once, so the driver gets at most max_labelled rows.
+    row = F.struct("quality", *(c.alias(n) for n, c in named.items()))
+    rows = stats.groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*").toPandas().sort_values("doc_id")
     return learn_rules(list(named), rows[list(named)].to_numpy(float), rows["quality"].to_numpy() < 0.5)
 
 
