@@ -21,7 +21,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,6 @@ POOL = 512
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 SPECIAL = b"<|"
-WORD_END = "</w>"
 
 _STOP = re.compile(rb"[.,](?<=[a-z].)(?=\s)")
 
@@ -83,7 +82,7 @@ class Example:
         return int(min(self.total - self.start, room[0], silent + room[2])) if room[1] >= 1 else 0
 
 
-class WordTokenizer:
+class WordTokenizer(dict[bytes, bytes]):
     """Token ids of texts as little-endian 32-bit numbers.
 
     Tokens never span white space or the end of a run of letters, and case is
@@ -93,33 +92,20 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-
-    def _learn(self, words: list[str]) -> None:
-        """Words of letters only are encoded as one text, which is faster; the rest one by one."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        bounds, ids = [0, *(4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()], ids.tobytes()
-        self._known.update((w.encode(), ids[a:b]) for w, (a, b) in zip(plain, pairwise(bounds), strict=True))
-        others = [w for w in words if not w.isalpha()]
-        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self._known.update((w.encode(), np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
     def __call__(self, text: str) -> bytes:
         raw, ids = text.encode(), []
         if SPECIAL not in raw:  # their names are matched with case
             raw = raw.lower()
         for block in word_blocks(raw):
-            words = _STOP.sub(rb" \g<0>", block).split()
-            if len(self._known) > CACHED_WORDS:
-                self._known = dict(islice(self._known.items(), CACHED_WORDS // 2, None))
-            try:
-                ids.append(b"".join(map(self._known.__getitem__, words)))
-            except KeyError:
-                self._learn([w.decode() for w in set(words).difference(self._known)])
-                ids.append(b"".join(map(self._known.__getitem__, words)))
+            if len(self) > CACHED_WORDS:
+                for word in list(islice(self, CACHED_WORDS // 2)):
+                    del self[word]
+            ids.append(b"".join(map(self.__getitem__, _STOP.sub(rb" \g<0>", block).split())))
         return b"".join(ids)
 
 
