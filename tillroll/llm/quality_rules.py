@@ -191,12 +191,14 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_00
         .limit(max_labelled)
     )
     # The labelled side has at most max_labelled short rows.
-    stats = documents.select("doc_id", "text").join(F.broadcast(graded), "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
-    stats = stats.where(~base_failed(F.col("stats")))  # what the fixed rules reject needs no learned one
+    rated = documents.select("doc_id", "text").join(F.broadcast(graded), "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
     named = features(F.col("stats"))
+    row = F.struct("quality", base_failed(F.col("stats")).alias("failed"), *(c.alias(n) for n, c in named.items()))
     # A repeated id counts once, so the driver gets at most max_labelled rows.
-    row = F.struct("quality", *(c.alias(n) for n, c in named.items()))
-    rows = stats.groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*").toPandas().sort_values("doc_id")
+    rows = rated.groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*").toPandas().sort_values("doc_id")
+    # What the fixed rules reject needs no learned one.  Filtered here, as Spark would
+    # move a filter on the text ahead of the join and rate every document for it.
+    rows = rows[~rows["failed"].astype(bool)]
     return learn_rules(list(named), rows[list(named)].to_numpy(float), rows["quality"].to_numpy() < 0.5)
 
 
