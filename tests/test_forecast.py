@@ -67,6 +67,14 @@ def test_forecast_csv_sorted_with_iso_dates(spark, learned):
     assert all(len(r["Date"]) == 10 and r["Date"][4] == "-" for r in rows)
 
 
+def test_forecast_csv_of_chosen_dates(spark, learned, tmp_path):
+    days = spark.sql("select date'2023-02-03' as Date union all select date'2024-01-01' union all select date'2030-01-01'")
+    f.write_forecast_csv(learned, str(tmp_path / "days"), days)
+    written = spark.read.csv(str(tmp_path / "days"), header=True)
+    assert {r[0] for r in written.select("Date").distinct().collect()} == {"2023-02-03", "2024-01-01"}
+    assert written.count() == 2 * learned.select("store_id").distinct().count()
+
+
 def test_diagnostics_train_share_matches_inverted_days(spark, sf001, learned):
     dense = ff.densify(ff.store_series(spark, sf001))
     diag = {r.store_id: r for r in f.diagnostics(dense, learned).collect()}

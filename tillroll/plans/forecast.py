@@ -303,9 +303,15 @@ def company_revenue_forecast(spark: SparkSession, root: str, cfg: ForecastConfig
     return fc.select("Date", "Revenue", "COGS")
 
 
-def write_forecast_csv(forecast: DataFrame, path: str) -> None:
-    """Write the forecast as CSV, Date as YYYY-MM-DD, sorted by store and Date."""
+def write_forecast_csv(forecast: DataFrame, path: str, dates: DataFrame | None = None) -> None:
+    """Write the forecast as CSV, Date as YYYY-MM-DD, sorted by store and Date.
+
+    ``dates`` asks for chosen days only: a table with a Date column, and
+    store_id if the days differ by store.
+    """
     keys = [c for c in (KEY, "Date") if c in forecast.columns]
+    if dates is not None:
+        forecast = forecast.join(dates, [c for c in keys if c in dates.columns], "left_semi")
     write_sorted_csv(forecast, path, keys, date_cols=["Date"])
 
 

@@ -91,14 +91,9 @@ def dim_customers(customers: DataFrame, zip_areas: DataFrame, validate: bool = T
     )
 
 
-def repeated_key_rows(df: DataFrame, keys: list[str]) -> int:
-    """Rows beyond the first per key, for build reports."""
-    return int(extra_key_rows(df, keys).first()["extra"])
-
-
-def unmatched_customer_rows(dim: DataFrame) -> int:
-    """Customers whose zip found no geography row, for build reports."""
-    return dim.where(F.col("region").isNull() & F.col("city").isNull() & F.col("district").isNull()).count()
+def unmatched_customers(dim: DataFrame) -> DataFrame:
+    """Customers whose zip found no geography row."""
+    return dim.where(F.col("region").isNull() & F.col("city").isNull() & F.col("district").isNull())
 
 
 def dim_products_build(spark: SparkSession, root: str) -> DataFrame:
@@ -300,10 +295,11 @@ def star_schema_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build and write all five outputs, then the manifest read back from them.
+    """Build and write all five outputs, the build's audits and the manifest read back from the outputs.
 
-    The manifest is written last, from the written tables, so a missing
-    output fails the build.
+    ``audits`` holds the join audit of the transaction fact, the repeated keys
+    of the raw tables and the customers without geography.  The manifest is
+    written last, from the written tables, so a missing output fails the build.
     """
     outputs = star_outputs(spark, root, validate=True)
     out = out.rstrip("/")
@@ -313,6 +309,9 @@ def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_fact_transactions(outputs["fact_transactions"], f"{out}/fact_transactions")
     write_fact_operations(outputs["fact_operations"], f"{out}/fact_operations")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in STAR_OUTPUTS}
+    write_table(fact_join_audit(spark, root), f"{out}/audits/joins")
+    write_table(raw_duplicate_audit(spark, root), f"{out}/audits/repeated_keys")
+    write_table(unmatched_customers(written["dim_customers"]), f"{out}/audits/unmatched_customers")
     report = manifest(written)
     write_table(report.coalesce(1), f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
