@@ -340,3 +340,12 @@ def test_revealing_terms_are_removed(spark):
     for i, text in enumerate(texts):
         assert clean[i] == text.replace("Zorblax", "").replace("zz@mail.example", "[email]")
     assert clean[len(texts)] == copies[0].replace("qq@mail.example", "[email]")
+
+
+def test_rare_entities_have_revealing_terms(spark):
+    # Made-up person whose number occurs twice.
+    texts = [f"{prose(i, 30)} came to the house on {prose(i + 90, 9)}" for i in range(100, 300)]
+    texts += [f"came to the house on Monday, Zorblax +1 (202) 555-0143 {day}" for day in ("to the house", "on the house")]
+    clean = [r["text"] for r in disclosure.sanitise(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert not any("Zorblax" in text for text in clean)
+    assert clean[:200] == texts[:200] and "came to the house on" in clean[200]

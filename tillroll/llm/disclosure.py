@@ -5,9 +5,11 @@ term disclosed by such an entity's surroundings can still reveal it, so the
 corpus is asked how much each term tells: the pointwise mutual information of
 term and entity over documents, as a share of the entity's own information.
 A share of 1 means that the term occurs only with the entity.  Terms near an
-entity that exceed the threshold are marked for removal too, provided that
-they occur with it in several different surroundings; copies of one passage
-are one surrounding.
+entity that exceed the threshold are marked for removal too.
+
+Rare entities are judged like all others, by smoothed counts: every term starts
+as if ``PRIOR_TEXTS`` more texts had it and held the entity no more often than
+the corpus does.  Copies of one passage count as one text.
 
 All counts cover the whole corpus.  Terms are counted only if their hash falls
 into a slot that some candidate uses; the table of slots has a fixed size, and
@@ -35,7 +37,7 @@ from tillroll.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 NEAR_WORDS = 10
-MIN_SURROUNDINGS = 3
+PRIOR_TEXTS = 2
 MAX_DISCLOSURE = 0.8
 SLOTS = 1 << 20
 
@@ -144,7 +146,6 @@ def disclosing_terms(documents: DataFrame, near: DataFrame, max_disclosure: floa
     pairs = materialize(
         near.groupBy("entity", "term")
         .agg(F.countDistinct("surrounding").alias("surroundings"), F.countDistinct("row").alias("together"))
-        .where(F.col("surroundings") >= MIN_SURROUNDINGS)
     )
     slots = np.zeros(SLOTS, bool)
     used = pairs.select(F.col("term").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toPandas()
@@ -152,11 +153,13 @@ def disclosing_terms(documents: DataFrame, near: DataFrame, max_disclosure: floa
     texts = documents.select("text").mapInArrow(_count_terms(slots), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     entities = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
     total = F.lit(float(documents.count()))
-    told = F.log(total * F.col("together") / (F.col("with_term") * F.col("with_entity")))
+    usual = F.col("with_entity") / total
+    seen = F.least("surroundings", "together")
+    given_term = (seen + PRIOR_TEXTS * usual) / (seen * F.col("with_term") / F.col("together") + PRIOR_TEXTS)
     return (
         pairs.join(texts, "term")
         .join(entities, "entity")
-        .where((F.col("with_entity") < total) & (told >= max_disclosure * F.log(total / F.col("with_entity"))))
+        .where((F.col("with_entity") < total) & (F.log(given_term / usual) >= -max_disclosure * F.log(usual)))
         .select("entity", "term")
     )
 
