@@ -349,3 +349,11 @@ def test_rare_entities_have_revealing_terms(spark):
     clean = [r["text"] for r in disclosure.sanitise(documents(spark, texts)).orderBy("doc_id").collect()]
     assert not any("Zorblax" in text for text in clean)
     assert clean[:200] == texts[:200] and "came to the house on" in clean[200]
+
+
+def test_revealing_terms_go_from_every_text(spark):
+    # Made-up person: the nickname stands far from the address, and once in a text without it.
+    texts = [f"Zorblax {prose(i, 14)} wrote from zz@mail.example" for i in range(6)] + [f"é {prose(7, 20)} Zorblax wrote"]
+    texts += [f"{prose(i, 30)} wrote from the house" for i in range(100, 160)]
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(spark, texts)).collect()}
+    assert clean == {i: text.replace("Zorblax", "").replace("zz@mail.example", "[email]") for i, text in enumerate(texts)}

@@ -1,19 +1,19 @@
 """Personal data in texts, and the terms that give it away.
 
 Email and IP addresses, card and phone numbers are found by their form.  A
-term disclosed by such an entity's surroundings can still reveal it, so the
-corpus is asked how much each term tells: the pointwise mutual information of
-term and entity over documents, as a share of the entity's own information.
-A share of 1 means that the term occurs only with the entity.  Terms near an
-entity that exceed the threshold are marked for removal too.
+term that mostly occurs in texts with such an entity can still reveal it, so
+the corpus is asked how much each term tells: the pointwise mutual information
+of term and entity over whole texts, as a share of the entity's own
+information.  A share of 1 means that the term occurs only with the entity.
+Terms that exceed the threshold are marked for removal wherever they occur,
+also in texts without the entity.
 
 Rare entities are judged like all others, by smoothed counts: every term starts
 as if ``PRIOR_TEXTS`` more texts had it and held the entity no more often than
-the corpus does.  Copies of one passage count as one text.
+the corpus does.  Copies of a text count as one text.
 
-All counts cover the whole corpus.  Terms are counted only if their hash falls
-into a slot that some candidate uses; the table of slots has a fixed size, and
-a term that shares a slot is counted apart.
+All counts cover the whole corpus.  Texts are searched for terms with a table of
+slots that has a fixed size; terms that share a slot are told apart afterwards.
 
 Defined results for odd rows: a null or empty text has no spans; rows are told
 apart by id and text, so a repeated id does no harm.
@@ -36,10 +36,9 @@ from tillroll.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-NEAR_WORDS = 10
 PRIOR_TEXTS = 2
 MAX_DISCLOSURE = 0.8
-SLOTS = 1 << 20
+SLOTS = 1 << 24
 
 LOCAL_PART = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(rb"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -85,92 +84,135 @@ def personal_spans(text: bytes) -> list[tuple[int, int, int]]:
 
 
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.IntegerType()), T.StructField("end", T.LongType())])
-NEIGHBOUR = T.StructType([T.StructField(n, T.LongType()) for n in ("entity", "term", "surrounding", "start", "end")])
-FOUND = T.StructType([T.StructField("spans", T.ArrayType(SPAN)), T.StructField("near", T.ArrayType(NEIGHBOUR))])
+FOUND = T.StructType([T.StructField("spans", T.ArrayType(SPAN)), *(T.StructField(n, T.ArrayType(T.LongType())) for n in ("entities", "terms"))])
+PLACES = "row long, term long, start long, end long"
 
 
-def _signed(values: np.ndarray) -> list[int]:
-    return values.view(np.int64).tolist()
+def _characters(data: np.ndarray) -> np.ndarray:
+    """Number of characters before each byte."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
 
 
-def _inspect(text: bytes) -> dict[str, list[dict[str, int]]]:
-    """Spans of personal data in characters, and the terms near each."""
+def _inspect(text: bytes) -> dict[str, list]:
+    """Spans of personal data in characters, and the different entities and terms of a text that has any."""
     spans = personal_spans(text)
     if not spans:
-        return {"spans": [], "near": []}
+        return {"spans": [], "entities": [], "terms": []}
     data = np.frombuffer(text, np.uint8)
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    chars = _characters(data)
     lowered = ta.Texts(data, np.array([0, len(data)]), 0).lowered()
     _, starts, ends = lowered.spans(_TERM_BYTES[lowered.data])
-    free = np.ones(len(starts), bool)
-    for start, _, end in spans:
-        free[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = False
-    starts, ends = starts[free], ends[free]
-    terms = lowered.span_hashes(starts, ends)
     entities = lowered.span_hashes(np.array([s[0] for s in spans]), np.array([s[2] for s in spans]))
-    near = []
-    for (start, _, _), entity in zip(spans, _signed(entities)):
-        middle = int(np.searchsorted(starts, start))
-        own = slice(max(0, middle - NEAR_WORDS), middle + NEAR_WORDS)
-        surrounding = _signed(ta.mix(terms[own] + np.arange(len(terms[own]), dtype=np.uint64)).sum(keepdims=True, dtype=np.uint64))[0]
-        for term, a, b in zip(_signed(terms[own]), chars[starts[own]].tolist(), chars[ends[own]].tolist()):
-            near.append({"entity": entity, "term": term, "surrounding": surrounding, "start": a, "end": b})
-    return {"spans": [{"start": int(chars[a]), "kind": k, "end": int(chars[b])} for a, k, b in spans], "near": near}
+    different = lambda hashes: np.unique(hashes).view(np.int64).tolist()
+    return {
+        "spans": [{"start": int(chars[a]), "kind": k, "end": int(chars[b])} for a, k, b in spans],
+        "entities": different(entities),
+        "terms": different(lowered.span_hashes(starts, ends)),
+    }
 
 
 @F.arrow_udf(FOUND)
 def inspect(texts: pa.Array) -> pa.Array:
-    kinds = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))), ("near", pa.list_(pa.struct([(f.name, pa.int64()) for f in NEIGHBOUR])))])
+    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
+    kinds = pa.struct([("spans", pa.list_(span)), ("entities", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64()))])
     return pa.array([_inspect((t.as_py() or "").encode()) for t in texts], kinds)
 
 
+def _used_slots(terms: DataFrame) -> np.ndarray:
+    """One bit per slot, set if a term falls into it, as bytes."""
+    word = F.shiftright(F.col("term").bitwiseAND(F.lit(SLOTS - 1)), 6).alias("word")
+    bits = terms.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, cast(term & 63 AS int)))").alias("bits")).toPandas()
+    words = np.zeros(SLOTS // 64, np.int64)
+    words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return words.view(np.uint8)
+
+
+def _terms_in(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[tuple[pa.RecordBatch, ta.Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per piece of the texts, the terms whose slot is used: hash, text number, start and end."""
+    used = np.unpackbits(slots, bitorder="little").view(bool)
+    for batch in batches:
+        for piece in ta.pieces(batch.column("text")):
+            lowered = piece.lowered()
+            owner, starts, ends = lowered.spans(_TERM_BYTES[lowered.data])
+            terms = lowered.span_hashes(starts, ends)
+            hit = used[(terms & np.uint64(SLOTS - 1)).astype(np.int64)]
+            yield batch, piece, terms[hit], owner[hit], starts[hit], ends[hit]
+
+
 def _count_terms(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per batch, in how many texts each term occurs whose slot is used."""
+    """Per piece, in how many texts each term occurs whose slot is used."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in ta.pieces(batch.column("text")):
-                piece = piece.lowered()
-                owner, starts, ends = piece.spans(_TERM_BYTES[piece.data])
-                terms = piece.span_hashes(starts, ends)
-                used = slots[(terms & np.uint64(SLOTS - 1)).astype(np.int64)]
-                each = np.unique(np.stack([terms[used], owner[used].astype(np.uint64)]), axis=1)
-                terms, texts = np.unique(each[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts)], names=["term", "n"])
+        for _, _, terms, owner, _, _ in _terms_in(batches, slots):
+            order = np.argsort(terms, kind="stable")
+            terms, owner = terms[order], owner[order]
+            first = np.ones(len(terms), bool)
+            first[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+            terms, texts = np.unique(terms[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts)], names=["term", "n"])
 
     return count
 
 
-def disclosing_terms(documents: DataFrame, near: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
-    """Pairs (entity, term) in which the term gives the entity away."""
-    pairs = materialize(
-        near.groupBy("entity", "term")
-        .agg(F.countDistinct("surrounding").alias("surroundings"), F.countDistinct("row").alias("together"))
+def _find_terms(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of ``PLACES``, in characters, for the terms outside personal data whose slot is used."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, piece, terms, owner, starts, ends in _terms_in(batches, slots):
+            free = np.ones(len(terms), bool)
+            for text in np.unique(owner).tolist():
+                at = int(piece.bounds[text])
+                for start, _, end in personal_spans(piece.data[at : piece.bounds[text + 1]].tobytes()):
+                    free[np.searchsorted(ends, at + start, "right") : np.searchsorted(starts, at + end)] = False
+            chars = _characters(piece.data)
+            before = chars[piece.bounds[owner[free]]]
+            rows = batch.column("row").to_numpy()[piece.first_row + owner[free]]
+            columns = rows, terms[free].view(np.int64), chars[starts[free]] - before, chars[ends[free]] - before
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[c.split()[0] for c in PLACES.split(", ")])
+
+    return find
+
+
+def disclosing_terms(documents: DataFrame, found: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+    """Terms that give some entity away.
+
+    Entities that occur in the same texts are told by the same terms, so they
+    are judged once.
+    """
+    texts = materialize(
+        found.where(F.size("entities") > 0).groupBy("same").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+    places = texts.select("same", "copies", F.explode("entities").alias("entity"))
+    entities = places.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor("same").alias("places"))
+    groups = places.join(entities, "entity").select("same", "places", "with_entity").distinct()
+    pairs = (
+        texts.join(groups, "same")
+        .select("places", "with_entity", "copies", F.explode("terms").alias("term"))
+        .groupBy("places", "with_entity", "term")
+        .agg(F.count("*").alias("seen"), F.sum("copies").alias("together"))
     )
-    slots = np.zeros(SLOTS, bool)
-    used = pairs.select(F.col("term").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toPandas()
-    slots[used["slot"].to_numpy(np.int64)] = True
-    texts = documents.select("text").mapInArrow(_count_terms(slots), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
-    entities = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
+    slots = _used_slots(texts.select(F.explode("terms").alias("term")))
+    counts = documents.select("text").mapInArrow(_count_terms(slots), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = F.lit(float(documents.count()))
     usual = F.col("with_entity") / total
-    seen = F.least("surroundings", "together")
-    given_term = (seen + PRIOR_TEXTS * usual) / (seen * F.col("with_term") / F.col("together") + PRIOR_TEXTS)
+    given_term = (F.col("seen") + PRIOR_TEXTS * usual) / (F.col("seen") * F.col("with_term") / F.col("together") + PRIOR_TEXTS)
     return (
-        pairs.join(texts, "term")
-        .join(entities, "entity")
+        pairs.join(counts, "term")
         .where((F.col("with_entity") < total) & (F.log(given_term / usual) >= -max_disclosure * F.log(usual)))
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
 
 
 def find_disclosures(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """``personal`` and ``revealing`` spans (start, kind, end in characters) of every document's text."""
     row = F.xxhash64("doc_id", "text").alias("row")
-    found = materialize(documents.select("doc_id", row, inspect("text").alias("found")).select("doc_id", "row", "found.*"))
-    near = found.select("row", F.inline("near"))
+    found = materialize(documents.select("doc_id", row, F.xxhash64("text").alias("same"), inspect("text").alias("found")).select("doc_id", "row", "same", "found.*"))
+    terms = materialize(disclosing_terms(documents, found, max_disclosure))
     revealing = (
-        near.join(disclosing_terms(documents, near, max_disclosure), ["entity", "term"])
+        documents.select(row, "text")
+        .mapInArrow(_find_terms(_used_slots(terms)), PLACES)
+        .join(terms, "term", "left_semi")
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end"))).alias("revealing"))
     )
