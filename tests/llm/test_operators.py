@@ -231,6 +231,22 @@ def check_packing(texts, pieces, limits, tokens):
     return padding / sum(map(len, ids.values()))
 
 
+def test_wrapped_licence_notices(spark):
+    import textwrap
+
+    texts = [f"{prose(i, 30)}\n{prose(i + 500, 20)}" for i in range(60)]
+    expected = set()
+    for i, (family, width, mark) in enumerate((f, w, m) for f in ("mit", "bsd", "gpl") for w in (30, 50, 76) for m in ("", "# ")):
+        notice = textwrap.indent(textwrap.fill(licences.NOTICES[family][1] + " " + prose(i, 9), width), mark)
+        texts[i] += f"\n\n{notice}\n\n{prose(i, 20)}"
+        expected.add((i, 3, family))
+    texts[40] += "\nReleased under the\nMIT License."
+    texts[41] += "\nReleased under the\n\nMIT License."
+    found = licences.licence_notices(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["line"], r["licence"]) for r in found} == expected | {(40, 2, "mit")}
+    assert len(found) == len(expected) + 1 and all(r["text"] in texts[r["doc_id"]] and "\n" in r["text"] for r in found)
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     tokens = Tokenizer.from_file(path)

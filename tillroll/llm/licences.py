@@ -7,7 +7,12 @@ make up the class of unknown text.  A paragraph goes to a family only if its
 probability exceeds what held-out ordinary paragraphs reach, and if it
 contains most of the word pairs of one of the family's notices.
 
-Paragraphs are lines.  Defined results for odd rows: a null or empty text has
+Paragraphs are lines.  A notice may also be wrapped over several lines: a
+passage across line ends that holds most of a notice's word pairs, and little
+else, is judged like a line of its own, however it is wrapped.  It is reported
+with its first line's number and the text of all its lines.
+
+Defined results for odd rows: a null or empty text has
 no notices; an empty table gives an empty result; repeated rows are reported
 each; without any ordinary paragraph the probability must exceed one half.
 """
@@ -62,7 +67,10 @@ _WORD_BYTES[128:] = True
 
 @dataclass
 class Paragraphs:
-    """Lines of a piece with the hashes of their words and word pairs."""
+    """Lines of a piece with the hashes of their words and word pairs.
+
+    ``across`` has the pairs as they are if line ends are taken for spaces.
+    """
 
     owner: np.ndarray
     starts: np.ndarray
@@ -70,6 +78,7 @@ class Paragraphs:
     words: np.ndarray
     first_word: np.ndarray
     pairs: np.ndarray
+    across: np.ndarray
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """Sum of the weights of each line's words and pairs (a pair stands where it begins)."""
@@ -90,8 +99,9 @@ def paragraphs(piece: ta.Texts) -> Paragraphs:
     first = np.concatenate([np.searchsorted(word_starts, starts), [len(words)]])
     following = np.zeros(len(words), np.uint64)
     following[:-1] = words[1:]
+    across = ta.mix(words * np.uint64(3) + following)
     following[first[1:][first[1:] > 0] - 1] = 0  # the last word of a line has no pair
-    return Paragraphs(owner, starts, ends, words, first, ta.mix(words * np.uint64(3) + following))
+    return Paragraphs(owner, starts, ends, words, first, ta.mix(words * np.uint64(3) + following), across)
 
 
 @dataclass(frozen=True)
@@ -154,20 +164,66 @@ def train(ordinary: list[str], steps: int = 200) -> Model:
     return Model(names, model.weights.astype(np.float32), model.bias, min(least, 0.9), own)
 
 
+def _wrapped(lines: Paragraphs, notices: dict[str, list[set[int]]], taken: set[int]) -> list[tuple[int, int, int, int]]:
+    """Passages over several lines that hold most of a notice: first and last line, first word and end; the fullest first.
+
+    A passage stays within lines that follow each other, have words and are not ``taken``.
+    """
+    listed = np.array(sorted(set().union(*(pairs for own in notices.values() for pairs in own))), np.uint64)
+    flags = np.zeros(1 << 16, bool)
+    flags[(listed >> np.uint64(48)).astype(int)] = True
+    hits = np.flatnonzero(flags[(lines.across >> np.uint64(48)).astype(np.int64)])
+    hits = hits[np.isin(lines.across[hits], listed)]
+    line_of = lambda words: np.searchsorted(lines.first_word, words, "right") - 1
+    broken = np.ones(len(lines.starts), bool)
+    broken[1:] = (lines.starts[1:] != lines.ends[:-1] + 1) | (lines.owner[1:] != lines.owner[:-1])
+    apart = np.diff(lines.first_word) == 0
+    apart[list(taken)] = True
+    run = np.cumsum(broken | apart | np.concatenate([[False], apart[:-1]]))
+    hits = hits[hits + 1 < len(lines.words)]
+    hits = hits[run[line_of(hits)] == run[line_of(hits + 1)]]
+    found = []
+    for notice in (pairs for own in notices.values() for pairs in own):
+        at = hits[np.isin(lines.across[hits], np.array(list(notice), np.uint64))]
+        least, most = int(np.ceil(MIN_SHARED_PAIRS * len(notice) - 1e-9)), int(len(notice) / MIN_SHARED_PAIRS)
+        near = np.flatnonzero(at[least - 1 :] - at[: max(0, len(at) - least + 1)] < most)
+        for k in near.tolist():
+            own = at[k : np.searchsorted(at, at[k] + most)]
+            own = own[run[line_of(own)] == run[line_of(own[0])]]
+            shared = len(set(lines.across[own].tolist())) / len(notice)
+            first, last = int(line_of(own[0])), int(line_of(own[-1] + 1))
+            if shared >= MIN_SHARED_PAIRS and first < last:
+                found.append((-shared * len(notice), last - first, first, last, int(own[0]), int(own[-1]) + 2))
+    return [passage[2:] for passage in sorted(found)]
+
+
 def _scan(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def of_piece(piece: ta.Texts, ids: pa.Array) -> Iterator[tuple]:
-        lines = paragraphs(piece)
-        if not len(lines.starts):
-            return
+    def judge(lines: Paragraphs) -> Iterator[tuple[int, str, float, float]]:
+        """Number, family, probability and share of the notice of every line that is one."""
         chance = model.probabilities(lines)
         best = chance[:, :-1].argmax(axis=1)
         for line in np.flatnonzero(chance[np.arange(len(best)), best] >= model.least).tolist():
             family, pairs = model.families[best[line]], lines.pair_set(line)
             shared = max(len(pairs & notice) / len(notice) for notice in model.notices[family])
             if shared >= MIN_SHARED_PAIRS:
-                text, a, b = int(lines.owner[line]), int(lines.starts[line]), int(lines.ends[line])
-                number = int(np.count_nonzero(piece.data[piece.bounds[text] : a] == 10))
-                yield ids[piece.first_row + text].as_py(), number, family, float(chance[line, best[line]]), shared, piece.data[a:b].tobytes().decode()
+                yield line, family, float(chance[line, best[line]]), shared
+
+    def of_piece(piece: ta.Texts, ids: pa.Array) -> Iterator[tuple]:
+        lines = paragraphs(piece)
+        if not len(lines.starts):
+            return
+        found = [(line, line, *verdict) for line, *verdict in judge(lines)]
+        taken = {line for line, *_ in found}
+        for first, last, start, end in _wrapped(lines, model.notices, taken):
+            if taken.isdisjoint(range(first, last + 1)):
+                passage = Paragraphs(lines.owner[:1], lines.starts[:1], lines.ends[:1], lines.words[start:end], np.array([0, end - start]), lines.across[start:end], lines.across[start:end])
+                for _, *verdict in judge(passage):
+                    found.append((first, last, *verdict))
+                    taken.update(range(first, last + 1))
+        for first, last, *verdict in sorted(found):
+            text, a, b = int(lines.owner[first]), int(lines.starts[first]), int(lines.ends[last])
+            number = int(np.count_nonzero(piece.data[piece.bounds[text] : a] == 10))
+            yield ids[piece.first_row + text].as_py(), number, *verdict, piece.data[a:b].tobytes().decode()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
