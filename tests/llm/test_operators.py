@@ -193,6 +193,22 @@ def test_main_text_is_the_whole_article(spark, sf001):
         article = re.search(r"<article>(.*)</article>", page["html"], re.S)[1]
         expected = re.sub(r"<[^>]*>", "", blocks.sub(" ", article))
         assert page_text.main_text(page["html"]).split() == unescape(expected).split()
+def test_wrappers_with_side_names_keep_the_article():
+    # Made-up pages in common layouts.
+    article = "<p>A long enough sentence, with commas, stands here.</p><p>Another one, also long, ends here.</p>"
+    text = "Head A long enough sentence, with commas, stands here. Another one, also long, ends here."
+    thread = '<div class="comments">' + "<p>Nice, really, I agree with all of it!</p>" * 9 + "</div>"
+    menu = '<div class="menu"><a href="/">Home</a></div>'
+    for page in (
+        f'<body>{menu}<div class="has-sidebar"><h1>Head</h1>{article}</div></body>',
+        f'<body>{menu}<h1>Head</h1><div class="has-sidebar">{article}</div></body>',
+        f'<body>{menu}<article class="comments-open"><h1>Head</h1>{article}</article>{thread}</body>',
+        f'<body><form action="/" id="page">{menu}<div class="has-sidebar"><h1>Head</h1>{article}{thread}</div></form></body>',
+        f"<body>{menu}<div><h1>Head</h1>{article}</div>{thread}</body>",
+    ):
+        assert page_text.main_text(page) == text, page
+
+
 
 
 def test_licence_notices(spark, odd):

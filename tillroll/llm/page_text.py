@@ -8,6 +8,11 @@ neighbouring blocks and multiplied, pick out the paths that carry content.
 The element that holds them is the article; all its blocks are kept but for
 parts that are never main text, such as menus, adverts, forms and comments.
 
+Forms, and names of classes, ids and roles, only suggest such a part: a wrapper
+around the whole page may be a form or be called "has-sidebar".  So an element
+that holds most of the page's content stays, unless paragraphs stand beside it,
+as an article does beside a long thread of comments.
+
 Defined results for odd rows: a null or empty page, or one without text, has
 an empty text; unclosed and stray tags are tolerated; a comment, script or
 style that never ends reaches to the end of the page.
@@ -17,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -30,8 +36,9 @@ from tillroll.sources.tables import read_table
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NEVER_MAIN = frozenset("head nav footer aside form button select menu dialog title".split())
-HOLDERS = frozenset("html body div section table tbody tr td center".split())
+NEVER_MAIN = frozenset("head nav footer aside button select menu dialog title".split())
+HOLDERS = frozenset("html body div section form table tbody tr td center".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Parts of class and id names of elements that are not main text.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer masthead menu modal nav "
@@ -50,15 +57,36 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Element:
-    """A tag with its place in the page; ``path`` stands for the tags from the root down to it."""
+    """A tag with its place in the page; ``path`` stands for the tags from the root down to it.
+
+    ``side`` elements are never main text.  ``suspect`` is the nearest element,
+    from this one upwards, that a name or a form suggests not to be.
+    """
 
     tag: str
     path: int
     side: bool
     parent: Element | None
+    suspect: Element | None = None
+    cleared: bool = False
     seeds: int = 0
     inner: list[Element] = field(default_factory=list)
 
+    def suspects(self) -> Iterator[Element]:
+        at = self.suspect
+        while at:
+            yield at
+            at = at.parent.suspect if at.parent else None
+
+    def left_out(self) -> bool:
+        return self.side or not all(s.cleared for s in self.suspects())
+
+    def inside(self, other: Element) -> bool:
+        at: Element | None = self
+        while at and at is not other:
+            at = at.parent
+        return at is other
+
     def within(self, tags: set[str]) -> bool:
         at: Element | None = self
         while at and at.tag not in tags:
@@ -72,8 +100,12 @@ class Block:
     text: str
 
 
-def _is_side(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.side or tag in NEVER_MAIN or tag == "header" and not parent.within({"article", "main"}):
+def _is_side(tag: str, parent: Element) -> bool:
+    return parent.side or tag in NEVER_MAIN or tag == "header" and not parent.within({"article", "main"})
+
+
+def _is_suspect(tag: str, attributes: str) -> bool:
+    if tag == "form":
         return True
     for name, *value in _NAMES.findall(attributes):
         words = set(_WORD.findall("".join(value).lower()))
@@ -110,7 +142,9 @@ def blocks(html: str) -> tuple[Element, list[Block]]:
         elif tag not in VOID:
             if here.tag == "p" or here.tag == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 here = here.parent or root
-            child = Element(tag, hash((here.path, tag)), _is_side(tag, match[4], here), here)
+            child = Element(tag, hash((here.path, tag)), _is_side(tag, here), here, here.suspect)
+            if not child.side and _is_suspect(tag, match[4]):
+                child.suspect = child
             here.inner.append(child)
             here = child
     parts.append(html[last:])
@@ -135,10 +169,33 @@ def _content_paths(found: list[Block]) -> set[int]:
     return {path for path, value in fused.items() if value >= score.mean()}
 
 
+def _clear_wrappers(found: list[Block]) -> None:
+    """Clear suspects that are the article, or hold most of the page's content with no text beside them, from the outermost on."""
+    if not any(b.holder.suspect for b in found):
+        return
+    titles = [b.holder for b in found if b.holder.tag == "h1"]
+    for article in titles[0].suspects() if titles else ():
+        article.cleared = article.tag in ("article", "main") and all(t.inside(article) for t in titles)
+    paths = _content_paths(found)
+    content = [b for b in found if b.holder.path in paths and b.holder.tag not in HEADINGS]
+    held: dict[int, int] = defaultdict(int)
+    for block in content:
+        for suspect in block.holder.suspects():
+            held[id(suspect)] += len(block.text)
+    half = sum(len(b.text) for b in content) / 2
+    chains = ([s for s in b.holder.suspects() if held[id(s)] > half] for b in content)
+    for wrapper in reversed(max(chains, key=len, default=[])):
+        titled = titles and all(t.inside(wrapper) for t in titles)
+        if not titled and any(b.holder.tag == "p" and not b.holder.left_out() and not b.holder.inside(wrapper) for b in found):
+            break
+        wrapper.cleared = True
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space."""
     root, every = blocks(html or "")
-    found = [b for b in every if not b.holder.side]
+    _clear_wrappers([b for b in every if not b.holder.side])
+    found = [b for b in every if not b.holder.left_out()]
     if not found:
         return ""
     content = _content_paths(found)
@@ -157,12 +214,7 @@ def main_text(html: str | None) -> str:
             break
         article = inner
 
-    def inside(at: Element | None) -> bool:
-        while at and at is not article:
-            at = at.parent
-        return at is article
-
-    return " ".join(b.text for b in found if inside(b.holder))
+    return " ".join(b.text for b in found if b.holder.inside(article))
 
 
 @F.arrow_udf(T.StringType())
