@@ -102,6 +102,15 @@ def test_benchmark_passages(spark, odd):
     assert decontamination.drop_contaminated(odd, benchmark.where("false")).count() == len(ODD_TEXTS)
 
 
+def test_shortened_benchmark_items_are_found(spark):
+    item = prose(1, 59).split()
+    texts = [" ".join(words) for words in (item[:-1], item[4:-4], item[:40], item[1:])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["first_word"], r["n_words"], round(r["similarity"] * 55)) for r in found] == [(0, 0, 58, 54), (1, 0, 51, 47), (3, 0, 58, 54)]
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(documents(spark, texts), benchmark).collect()] == [2]
+
+
 def test_contaminated_rows_go_whatever_their_id(spark):
     item, clean = prose(1, 60), prose(2, 60)
     rows = [(None, f"{clean} {item}"), (7, item), (7, clean), (8, None)]

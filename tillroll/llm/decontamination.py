@@ -5,7 +5,9 @@ window's SimHash over five-word shingles is looked up in a multi-index: the
 fingerprint is cut into one block more than the bits that may differ, so a
 window within that distance of an item agrees with it in some block.  Items
 found this way count if the exact similarity of the two shingle collections,
-each shingle weighted by how often it occurs, reaches the threshold.
+each shingle weighted by how often it occurs, reaches the threshold.  A text
+shorter than an item is one window as a whole, as it may be the item with a
+part left out.
 
 Windows that share too few shingles with the whole benchmark cannot reach the
 threshold and get no fingerprint.  The benchmark is read in blocks of
@@ -131,17 +133,25 @@ def _matcher(index: dict[int, Items], min_similarity: float, max_bits: int) -> C
         busy = np.isin(owner, np.unique(owner[hit]))
         keys, owner, word, hit = keys[busy], owner[busy], word[busy], hit[busy]
         known = np.concatenate([[0], np.cumsum(hit)])
+        _, first, length = np.unique(owner, return_index=True, return_counts=True)
+        known_in_text = known[first + length] - known[first]
         best: Matches = {}
-        for size, items in index.items():
-            needed = 2 * min_similarity / (1 + min_similarity) * size - 1e-9
-            starts = np.flatnonzero(known[size:] - known[:-size] >= needed) if len(keys) >= size else np.zeros(0, int)
-            starts = starts[owner[starts] == owner[starts + size - 1]]
+
+        def compare(items: Items, starts: np.ndarray, size: int) -> None:
             for window, item in zip(*items.near(simhashes(keys, starts, size), max_bits)):
                 at = starts[window]
                 alike = similarity(keys[at : at + size], items.shingles[item])
                 pair = int(owner[at]), int(items.ids[item])
                 if alike >= min_similarity and alike > best.get(pair, (0.0,))[0]:
                     best[pair] = alike, int(word[at]), size + SHINGLE_WORDS - 1
+
+        for size, items in index.items():
+            share = min_similarity / (1 + min_similarity)
+            starts = np.flatnonzero(known[size:] - known[:-size] >= 2 * share * size - 1e-9) if len(keys) >= size else np.zeros(0, int)
+            compare(items, starts[owner[starts] == owner[starts + size - 1]], size)
+            short = (length < size) & (known_in_text >= share * (size + length) - 1e-9)
+            for own in np.unique(length[short]).tolist():
+                compare(items, first[short & (length == own)], own)
         return best
 
     return of_piece
