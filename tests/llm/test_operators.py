@@ -328,6 +328,17 @@ def test_one_document_stays_of_each_group(spark):
     assert sorted(map(repr, kept)) == sorted(f"Row(doc_id={i!r}, text={t!r})" for i, t in [(1, copy), (2, other), (None, prose(3, 300)), (4, None)])
 
 
+def test_rows_without_id_link_their_near_copies(spark, monkeypatch):
+    # Numbers stand for texts here: each is its own fingerprint.
+    monkeypatch.setattr(near_copies, "simhash", lambda text, _: F.col(text).cast("long"))
+    rows = [(1, "0"), (None, "3"), (2, "15"), (None, "4080"), (None, "4083"), (3, "1044480")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["print"]: r["component"] for r in near_copies.near_copies(docs).collect()}
+    assert found == {0: 1, 3: 1, 15: 1, 4080: None, 4083: None, 1044480: 3}
+    kept = near_copies.keep_one_of_each(docs).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3]
+
+
 def test_links_form_long_chains(spark):
     rng = random.Random(9)
     chain = [rng.getrandbits(64)]

@@ -153,19 +153,23 @@ def _row() -> Column:
 
 
 def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """Fingerprint (``print``) and ``component`` (smallest id reachable) of every document; ``row`` is a hash of id and text."""
+    """Fingerprint (``print``) and ``component`` (smallest id reachable) of every document.
+
+    ``row`` is a hash of id and text, ``head`` the component's smallest
+    fingerprint, which also tells components without any id apart.
+    """
     prints = materialize(documents.select("doc_id", _row().alias("row"), simhash("text", shingle_words).alias("print")))
-    nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
-    linked = components(link_fingerprints(nodes.where(F.col("node").isNotNull()), radius))
-    groups = nodes.join(linked, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    return prints.join(groups, "print").select("doc_id", "row", "print", "component")
+    nodes = materialize(prints.groupBy(F.col("print").alias("node")).agg(F.min("doc_id").alias("smallest")))
+    linked = components(link_fingerprints(nodes.select("node", F.col("node").alias("print")), radius)).withColumnRenamed("component", "head")
+    members = nodes.join(linked, "node", "left").select(F.col("node").alias("print"), F.coalesce("head", "node").alias("head"), "smallest")
+    groups = members.join(members.groupBy("head").agg(F.min("smallest").alias("component")), "head")
+    return prints.join(groups, "print").select("doc_id", "row", "print", "head", "component")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """One document of each component, that of the smallest id; rows of no component stay once per fingerprint."""
-    alone = F.when(F.col("component").isNull(), F.col("print"))
+    """One document of each component, that of the smallest id, or any if none has an id."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = near_copies(documents, shingle_words, radius).groupBy("component", alone).agg(F.min(order)["row"].alias("row"))
+    first = near_copies(documents, shingle_words, radius).groupBy("head").agg(F.min(order)["row"].alias("row"))
     rows = documents.select(_row().alias("row"), F.struct("*").alias("document"))
     return rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
