@@ -141,6 +141,16 @@ def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Texts]:
         row = stop
 
 
+def blocks(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Texts]:
+    """Like ``pieces``, but a text that is much longer than a piece comes in several blocks, cut before white space."""
+    for piece in pieces(column, piece_bytes):
+        if len(piece.data) <= 4 * piece_bytes:
+            yield piece
+        else:
+            for block in word_blocks(piece.data.tobytes(), piece_bytes):
+                yield Texts(np.frombuffer(block, np.uint8), np.array([0, len(block)]), piece.first_row)
+
+
 def window_hashes(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` consecutive items of one owner, and the run's first index."""
     n = len(hashes) - size + 1
