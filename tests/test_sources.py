@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 from tillroll.plans import forecast as f
 from tillroll.plans import star
 from tillroll.sources import csv_extracts, tables, validation
@@ -35,12 +35,34 @@ def test_csv_with_another_header_or_type_fails(spark, tmp_path):
             csv_extracts.read_csv(spark, str(tmp_path), name).collect()
 
 
+def test_every_text_survives_and_missing_values_are_null(spark, tmp_path):
+    # Made-up postal codes and reviews with everything that CSV files quote or escape.
+    texts = ["007", " x ", 'a "b", c', "back\\slash\\", "two\nlines\r\nhere", "é\U0001f600", '"', "NAN", "N/A ", ",", "'"]
+    rows = [(t, t, None, "nan") for t in texts] + [(t, "x", "y", "z") for t in csv_extracts.MISSING]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    lines = ["zip,city,region,district", *(",".join(map(quoted, row)) for row in rows)]
+    (tmp_path / "zip_areas.csv").write_text("\n".join(lines) + "\n", newline="")
+    (tmp_path / "payments.csv").write_text("order_id,payment_method,payment_value,installments\n1,card,nan,N/A\n2,null,1.5,3\n")
+    loaded = csv_extracts.read_csv(spark, str(tmp_path), "zip_areas")
+    assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, [(t, t, None, None) for t in texts] + [(None, "x", "y", "z")] * len(csv_extracts.MISSING)))
+    assert [tuple(r) for r in csv_extracts.read_csv(spark, str(tmp_path), "payments").collect()] == [(1, "card", None, None), (2, None, 1.5, 3)]
+    about = {r["column_name"]: tuple(r)[2:] for r in csv_extracts.profile(loaded, "zip_areas").collect()}
+    assert about["zip"] == (len(rows), len(csv_extracts.MISSING), len(texts), sum(map(len, texts)), None, None)
+    assert about["district"] == (len(rows), len(texts), 1, len(csv_extracts.MISSING), None, None)
+    empty = {r["column_name"]: tuple(r)[2:] for r in csv_extracts.profile(csv_extracts.read_csv(spark, str(tmp_path), "payments").where("false"), "payments").collect()}
+    assert empty["payment_method"] == (0, 0, 0, 0, None, None) and empty["order_id"] == (0, 0, 0, None, None, None)
+
+
 def test_build_writes_outputs_and_audits(spark, sf0001, tmp_path):
-    counts = {r["table_name"]: r["row_count"] for r in star.build_star_schema(spark, sf0001, str(tmp_path)).collect()}
+    report = star.build_star_schema(spark, sf0001, str(tmp_path))
+    assert_same_rows(report.drop("size_bytes"), duck(sf0001, star.STAR_SCHEMA_BUILD_REPORT_SQL))
+    assert report.where("size_bytes > 0").count() == len(star.STAR_OUTPUTS)
+    counts = {r["table_name"]: r["output_rows"] for r in report.collect()}
     assert counts["fact_transactions"] == tables.read_table(spark, sf0001, "order_lines").count()
     assert counts["dim_customers"] == tables.read_table(spark, sf0001, "customers").select("customer_id").distinct().count()
     audit = lambda name: spark.read.parquet(f"{tmp_path}/audits/{name}")
     assert {r["result_rows"] for r in audit("joins").collect()} == {counts["fact_transactions"]}
+    assert_same_rows(audit("joins"), star.fact_join_audit(spark, sf0001).toPandas())
     assert audit("repeated_keys").count() == len(star.RAW_KEYS)
     known = tables.read_table(spark, sf0001, "zip_areas").select("zip").distinct()
     lost = tables.read_table(spark, sf0001, "customers").join(known, "zip", "left_anti")

@@ -11,12 +11,13 @@ shuffled once by order_id and only the smaller lookup sides move.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import assert_unique, checked_left_join, extra_key_rows
+from tillroll.operators.joins import DuplicateKeyError, assert_unique, checked_left_join, extra_key_rows
 from tillroll.operators.ranking import with_constant
 from tillroll.operators.resolve import (
     latest_orders,
@@ -35,6 +36,7 @@ from tillroll.plans.rollups import (
     traffic_measures,
 )
 from tillroll.plans.sql_common import RESOLVED_ORDERS_CTE, RESOLVED_PRODUCTS_CTE, RESOLVED_ZIPS_CTE, with_ctes
+from tillroll.session import checkpoint_root
 from tillroll.sources.sinks import write_table
 from tillroll.sources.tables import STAR_INPUTS, read_table
 
@@ -181,19 +183,26 @@ def write_fact_transactions(fact: DataFrame, path: str) -> None:
     write_table(out, path, ["order_year", "order_month"])
 
 
-def join_audit(lines: DataFrame, sides: dict[str, DataFrame], validate: bool = True) -> DataFrame:
+def audit_counts() -> list[Column]:
+    """Aggregates over the fact with markers from which every join's audit follows."""
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for name, _, _ in FACT_JOINS:
+        counts.append(F.sum(F.when(F.col(f"_c_{name}"), 1).otherwise(0)).alias(f"complete_{name}"))
+        counts.append(F.sum(F.when(F.col(f"_m_{name}").isNull(), 1).otherwise(0)).alias(f"anti_{name}"))
+    return counts
+
+
+def join_audit(lines: DataFrame, sides: dict[str, DataFrame], validate: bool = True, counts: DataFrame | None = None) -> DataFrame:
     """One row per fact join: key duplicates, row expansion and unmatched rows.
 
-    The fact is built once with marker columns; one aggregate over it gives
-    every join's counts.  Left rows are counted on the order lines themselves
-    and result rows on the joined fact, so a join that multiplies lines shows.
+    ``counts`` is one row of ``audit_counts``; without it, the fact is built
+    once with marker columns to count them.  Left rows are counted on the order
+    lines themselves and result rows on the joined fact, so a join that
+    multiplies lines shows.
     """
-    fact = fact_with_markers(lines, sides, validate)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name, _, _ in FACT_JOINS:
-        aggs.append(F.sum(F.when(F.col(f"_c_{name}"), 1).otherwise(0)).alias(f"complete_{name}"))
-        aggs.append(F.sum(F.when(F.col(f"_m_{name}").isNull(), 1).otherwise(0)).alias(f"anti_{name}"))
-    counts = with_constant(fact.agg(*aggs), lines.agg(F.count(F.lit(1)).alias("line_rows")))
+    if counts is None:
+        counts = fact_with_markers(lines, sides, validate).agg(*audit_counts())
+    counts = with_constant(counts, lines.agg(F.count(F.lit(1)).alias("line_rows")))
     rows = []
     for position, (name, keys, _) in enumerate(FACT_JOINS):
         left_extra = extra_key_rows(lines, list(keys)).withColumnRenamed("extra", "left_extra_keys")
@@ -294,27 +303,66 @@ def star_schema_manifest(spark: SparkSession, root: str) -> DataFrame:
     return manifest(star_outputs(spark, root, validate=False))
 
 
+# Per output, the raw table it is built from and a column that is null in rows without a partner.
+OUTPUT_SOURCES = {
+    "dim_products": ("products", None),
+    "dim_promotions": ("promotions", None),
+    "dim_customers": ("customers", "region"),
+    "fact_transactions": ("order_lines", "customer_id"),
+    "fact_operations": ("daily_revenue", "sessions"),
+}
+
+
+def written_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of a written table's data files, from their metadata."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build and write all five outputs, the build's audits and the manifest read back from the outputs.
+    """Build and write all five outputs, the build's audits and a report read back from the outputs.
 
     ``audits`` holds the join audit of the transaction fact, the repeated keys
-    of the raw tables and the customers without geography.  The manifest is
-    written last, from the written tables, so a missing output fails the build.
+    of the raw tables and the customers without geography.  What the audits
+    count in an output is observed while it is written.  ``report`` has a row
+    per output: rows and repeated keys of its source, its rows, those without a
+    partner, and its size.  It is written last, from the written tables, so a
+    missing output fails the build, as does a lookup with a repeated key.
     """
-    outputs = star_outputs(spark, root, validate=True)
-    out = out.rstrip("/")
-    write_table(outputs["dim_products"], f"{out}/dim_products")
-    write_table(outputs["dim_promotions"], f"{out}/dim_promotions")
-    write_table(outputs["dim_customers"], f"{out}/dim_customers")
-    write_fact_transactions(outputs["fact_transactions"], f"{out}/fact_transactions")
-    write_fact_operations(outputs["fact_operations"], f"{out}/fact_operations")
+    outputs, out = star_outputs(spark, root, validate=True), out.rstrip("/")
+    lines, *lookups = _fact_inputs(spark, root)
+    sides, joins = fact_lookup_sides(*lookups), Observation("joins")
+    outputs["fact_transactions"] = fact_with_markers(lines, sides, validate=False).observe(joins, *audit_counts()).select(*FACT_TRANSACTION_COLUMNS)
+    writers = {"fact_transactions": write_fact_transactions, "fact_operations": write_fact_operations}
+    alone = {}
+    for name, (_, partner) in OUTPUT_SOURCES.items():
+        table = outputs[name]
+        if partner:
+            alone[name] = Observation(name)
+            table = table.observe(alone[name], F.count_if(F.col(partner).isNull()).alias("rows"))
+        writers.get(name, write_table)(table, f"{out}/{name}")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in STAR_OUTPUTS}
-    write_table(fact_join_audit(spark, root), f"{out}/audits/joins")
+    audit = join_audit(lines, sides, counts=spark.createDataFrame([joins.get]))
+    write_table(audit, f"{out}/audits/joins")
+    repeated = spark.read.parquet(f"{out}/audits/joins").where("right_extra_keys > 0").first()
+    if repeated:
+        raise DuplicateKeyError(f"{repeated['join_name']}: {repeated['right_extra_keys']} rows repeat a join key")
     write_table(raw_duplicate_audit(spark, root), f"{out}/audits/repeated_keys")
     write_table(unmatched_customers(written["dim_customers"]), f"{out}/audits/unmatched_customers")
-    report = manifest(written)
-    write_table(report.coalesce(1), f"{out}/manifest")
-    return spark.read.parquet(f"{out}/manifest")
+    sources = {r["table_name"]: r for r in spark.read.parquet(f"{out}/audits/repeated_keys").collect()}
+    counts = {r["table_name"]: r["row_count"] for r in manifest(written).collect()}
+    rows = []
+    for name, (source, _) in OUTPUT_SOURCES.items():
+        without = alone[name].get["rows"] if name in alone else 0
+        rows.append((name, sources[source]["row_count"], sources[source]["extra_key_rows"], counts[name], without, written_bytes(spark, f"{out}/{name}")))
+    report = "table_name string, source_rows bigint, repeated_key_rows bigint, output_rows bigint, unmatched_rows bigint, size_bytes bigint"
+    write_table(spark.createDataFrame(rows, report).coalesce(1), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def star_schema_build_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema in the checkpoint folder and report on each of its tables."""
+    return build_star_schema(spark, root, f"{checkpoint_root(spark)}/star-{uuid.uuid4().hex}")
 
 
 # -------------------------------------------------------------- raw audits
@@ -371,12 +419,30 @@ __all__ = [
     "fact_operations_build",
     "fact_transactions_build",
     "raw_duplicate_audit",
+    "star_schema_build_report",
     "star_schema_manifest",
 ]
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
 
+#: Without the sizes of the written files.
+STAR_SCHEMA_BUILD_REPORT_SQL = """
+select 'dim_products' as table_name, count(*) as source_rows, count(*) - count(distinct product_id) as repeated_key_rows,
+       count(distinct product_id) as output_rows, 0 as unmatched_rows from products
+union all
+select 'dim_promotions', count(*), count(*) - count(distinct promo_id), count(distinct promo_id), 0 from promotions
+union all
+select 'dim_customers', count(*), count(*) - count(distinct customer_id), count(*),
+       count(*) filter (zip is null or zip not in (select zip from zip_areas)) from customers
+union all
+select 'fact_transactions', count(*), count(*) - count(distinct (order_id, product_id)), count(*),
+       count(*) filter (order_id not in (select order_id from shop_orders)) from order_lines
+union all
+select 'fact_operations', count(*), count(*) - count(distinct (store_id, "Date")), count(distinct (store_id, "Date")),
+       count(distinct (store_id, "Date")) filter ("Date" not in (select date from web_traffic)) from daily_revenue
+"""
+
 DIM_PRODUCTS_SQL = with_ctes(RESOLVED_PRODUCTS_CTE) + """
 select product_id, product_name, category, segment, size, price, cogs from resolved_products
 """
