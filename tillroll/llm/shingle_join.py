@@ -12,8 +12,8 @@ all that could still follow, stays below what their sizes demand are discarded;
 the others are compared in full.
 
 A shingle may be shared by very many similar texts.  So each text is first
-compared with one text of its own surroundings, twice, which joins most of a
-group.  The product then leaves out pairs that are already connected, and
+compared with one that stands for its shingles, which joins most of a group.
+The product then leaves out pairs that are already connected, and
 pairs within a shingle's main component are never formed.
 
 How common a shingle is comes from a table of counters of fixed size, over all
@@ -45,7 +45,6 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
-FIRST_ROUNDS = 2
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
 
@@ -170,36 +169,23 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return (100 + percent) * overlap >= percent * (size_a + size_b)
 
 
-class _Comparison:
-    """Compares pairs of nodes in full; keeps the links found."""
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
+    of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
+    overlap = F.size(F.array_intersect("set_a", "set_b"))
+    similar = _similar(overlap, F.size("set_a"), F.size("set_b"), percent)
+    return stored(stored(pairs).join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b"))
 
-    def __init__(self, documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> None:
-        self.documents, self.nodes, self.words, self.percent = documents, nodes, words, percent
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar."""
-        pairs = stored(pairs)
-        wanted = self.nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("row", "node")
-        texts = self.documents.select(_row().alias("row"), "text").join(wanted, "row").select("node", "text")
-        sets = stored(texts.mapInArrow(_sets(self.words), "node long, shingles array<long>").dropDuplicates(["node"]))
-        of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
-        overlap = F.size(F.array_intersect("set_a", "set_b"))
-        return stored(pairs.join(of("a"), "a").join(of("b"), "b").where(_similar(overlap, F.size("set_a"), F.size("set_b"), self.percent)).select("a", "b"))
-
-
-def _with_component(entries: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
     """The entries with the component of their node under the links found so far."""
-    if links is None:
-        return entries.withColumn("component", F.col("node"))
     return entries.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _nearby_pairs(entries: DataFrame, turn: int) -> DataFrame:
-    """For each node the one with which it shares most of the shingles that this turn's order puts first."""
-    order = F.struct(F.xxhash64("component", F.lit(turn)), "component", "node")
-    heads = entries.groupBy("shingle").agg(F.min(order).alias("head"), F.min("component").alias("low"), F.max("component").alias("high"))
-    met = entries.join(heads.where("low < high"), "shingle").where(F.col("component") != F.col("head.component"))
-    counted = met.groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
+def _nearby_pairs(entries: DataFrame) -> DataFrame:
+    """For each node, of those that head one of its shingles the one with which it shares most of them."""
+    heads = entries.groupBy("shingle").agg(F.min("node").alias("b"))
+    counted = entries.join(heads, "shingle").where("node <> b").groupBy(F.col("node").alias("a"), "b").count()
     return counted.groupBy("a").agg(F.max_by("b", "count").alias("b"))
 
 
@@ -225,13 +211,12 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     rows = stored(rows)
     nodes = stored(rows.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("smallest"), F.first("n").alias("n"), F.first("first").alias("first")))
     entries = nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
     entries = stored(entries.join(shared, "shingle"))
-    compare, links = _Comparison(documents, nodes, words, percent), None
-    for turn in range(FIRST_ROUNDS):
-        found = compare.links(_nearby_pairs(_with_component(entries, links), turn))
-        links = found if links is None else links.union(found)
-    links = links.union(compare.links(_product(_with_component(entries, links), percent)))
+    meeting = nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node")
+    sets = stored(documents.select(_row().alias("row"), "text").join(meeting, "row").mapInArrow(_sets(words), "node long, shingles array<long>"))
+    links = _links(_nearby_pairs(entries), sets, percent)
+    links = links.union(_links(_product(_with_component(entries, links), percent), sets, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
     return rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(groups, "node", "left").select(
