@@ -33,7 +33,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import text_arrays as ta
@@ -45,6 +45,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
+HEADS = 4
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
 
@@ -183,10 +184,18 @@ def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _nearby_pairs(entries: DataFrame) -> DataFrame:
-    """For each node, of those that head one of its shingles the one with which it shares most of them."""
-    heads = entries.groupBy("shingle").agg(F.min("node").alias("b"))
-    counted = entries.join(heads, "shingle").where("node <> b").groupBy(F.col("node").alias("a"), "b").count()
-    return counted.groupBy("a").agg(F.max_by("b", "count").alias("b"))
+    """Pairs of each node with the texts that stand for its shingles in other components, at most ``HEADS`` a node.
+
+    A shingle's head is the text with the largest part of its first columns
+    shared: of a group of near copies the one closest to what they were copied
+    from.  Those with which a node shares most shingles come first.
+    """
+    central = entries.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("central"))
+    heads = entries.join(central, "node").groupBy("shingle").agg(F.max(F.struct("central", "node", "component")).alias("head"))
+    met = entries.join(heads, "shingle").where(F.col("component") != F.col("head.component"))
+    counted = met.groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
+    first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    return counted.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HEADS).select("a", "b")
 
 
 def _product(entries: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +224,7 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     entries = stored(entries.join(shared, "shingle"))
     meeting = nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node")
     sets = stored(documents.select(_row().alias("row"), "text").join(meeting, "row").mapInArrow(_sets(words), "node long, shingles array<long>"))
-    links = _links(_nearby_pairs(entries), sets, percent)
+    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node"))), sets, percent)
     links = links.union(_links(_product(_with_component(entries, links), percent), sets, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
