@@ -5,8 +5,9 @@ For every path, the text length and the punctuation per block are averaged:
 paragraphs of an article share a path with much text and punctuation, menus
 and notices have paths with little.  The two ratios, smoothed over
 neighbouring blocks and multiplied, pick out the paths that carry content.
-The element that holds them is the article; all its blocks are kept but for
-parts that are never main text, such as menus, adverts, forms and comments.
+The innermost element that holds all of them is the article, which may have
+several sections; all its blocks are kept but for parts that are never main
+text, such as menus, adverts, forms and comments.
 
 Forms, and names of classes, ids and roles, only suggest such a part: a wrapper
 around the whole page may be a form or be called "has-sidebar".  So an element
@@ -14,8 +15,10 @@ that holds most of the page's content stays, unless paragraphs stand beside it,
 as an article does beside a long thread of comments.
 
 Defined results for odd rows: a null or empty page, or one without text, has
-an empty text; unclosed and stray tags are tolerated; a comment, script or
-style that never ends reaches to the end of the page.
+an empty text; unclosed elements and stray end tags are tolerated; a comment,
+script, style or tag that never ends reaches to the end of the page.  Repeated
+rows are read each; other columns do not matter; an empty table gives an empty
+result.  A page is held whole, with a few objects for each of its blocks.
 """
 
 from __future__ import annotations
@@ -46,8 +49,10 @@ SIDE_NAMES = frozenset(
 )
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 
+#: Comments, elements without text, tags and declarations.  Each match runs to its end or that of the page, so a page is passed over once.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -210,7 +215,7 @@ def main_text(html: str | None) -> str:
     article, total = root, root.seeds
     while article.tag in HOLDERS or article is root:
         inner = max(article.inner, key=lambda e: e.seeds, default=None)
-        if not inner or inner.seeds < 0.8 * total or inner.tag not in HOLDERS | {"article", "main"} or id(article) in headings and id(inner) not in headings:
+        if not inner or inner.seeds < total or inner.tag not in HOLDERS | {"article", "main"} or id(article) in headings and id(inner) not in headings:
             break
         article = inner
 
