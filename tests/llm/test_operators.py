@@ -209,6 +209,25 @@ def test_wrappers_with_side_names_keep_the_article():
         assert page_text.main_text(page) == text, page
 
 
+def test_articles_in_several_sections_stay_whole():
+    # Made-up pages in common layouts.
+    long, short = ("<p>A long enough sentence, with commas, stands here.</p>" * n for n in (9, 1))
+    menu = '<div class="menu"><a href="/">Home</a></div>'
+    for tag in ("section", "div"):
+        page = f"<body>{menu}<div><h1>Head</h1><{tag}>{long}</{tag}><{tag}>{short}</{tag}></div></body>"
+        assert page_text.main_text(page) == " ".join(["Head"] + ["A long enough sentence, with commas, stands here."] * 10), tag
+
+
+def test_broken_pages_are_read_once():
+    import time
+
+    start = time.time()
+    for part in ("<a ", "<a x=\"", "<a x='>", "<!", "</", "<script ", "<p>x", "<a =", "<a \" ' "):
+        page_text.main_text("<p>Seen, and kept.</p>" + part * (200_000 // len(part)))
+    assert time.time() - start < 60
+    assert page_text.main_text('<p title="a > b" id=x\'y>Seen.</p><p>5 < 6</p><a ') == "Seen. 5 < 6"
+
+
 def test_main_text_is_the_whole_article(spark, sf001):
     from html import unescape
 
@@ -403,6 +422,13 @@ def test_rare_entities_have_revealing_terms(spark):
     assert clean[:200] == texts[:200] and "came to the house on" in clean[200]
 
 
+def test_ordinary_rare_words_stay(spark):
+    # Made-up corpus in which every text has words of its own, and some have an address.
+    texts = [f"own{i} pair{i // 2} {prose(i, 20)} came home" + (f" u{i}@mail.example" if i % 10 == 0 else "") for i in range(600)]
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(spark, texts)).collect()}
+    assert clean == {i: re.sub(r"u\d+@mail.example", "[email]", text) for i, text in enumerate(texts)}
+
+
 def test_revealing_terms_go_from_every_text(spark):
     # Made-up person: the nickname stands far from the address, and once in a text without it.
     texts = [f"Zorblax {prose(i, 14)} wrote from zz@mail.example" for i in range(6)] + [f"é {prose(7, 20)} Zorblax wrote"]

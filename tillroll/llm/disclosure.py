@@ -8,9 +8,13 @@ information.  A share of 1 means that the term occurs only with the entity.
 Terms that exceed the threshold are marked for removal wherever they occur,
 also in texts without the entity.
 
-Rare entities are judged like all others, by smoothed counts: every term starts
-as if ``PRIOR_TEXTS`` more texts had it and held the entity no more often than
-the corpus does.  Copies of a text count as one text.
+The evidence has to be more than chance.  Counts are smoothed as if
+``PRIOR_TEXTS`` more texts had the term and held the entity no more often than
+the corpus does.  And a term counts only if, by the lower
+end of a confidence interval, more than ``MIN_SHARE`` of the texts with the term
+have the entity.  So a word that one text alone has is kept, and two texts that
+share a nickname and a number are enough, in a corpus of any size.  Copies of a
+text count as one text.
 
 All counts cover the whole corpus.  Texts are searched for terms with a table of
 slots that has a fixed size; terms that share a slot are told apart afterwards.
@@ -37,6 +41,7 @@ from tillroll.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 PRIOR_TEXTS = 2
+MIN_SHARE = 0.5
 MAX_DISCLOSURE = 0.8
 SLOTS = 1 << 24
 
@@ -173,6 +178,12 @@ def _find_terms(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return find
 
 
+def least_share(hits: Column, texts: Column) -> Column:
+    """What share of all such texts has the entity at least, if ``hits`` of these texts have it: the lower end of Wilson's interval, one deviation wide."""
+    share, weight = hits / texts, 1 + 1 / texts
+    return (share + 1 / (2 * texts) - F.sqrt(share * (1 - share) / texts + 1 / (4 * texts * texts))) / weight
+
+
 def disclosing_terms(documents: DataFrame, found: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Terms that give some entity away.
 
@@ -195,13 +206,10 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, max_disclosure: flo
     counts = documents.select("text").mapInArrow(_count_terms(slots), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = F.lit(float(documents.count()))
     usual = F.col("with_entity") / total
-    given_term = (F.col("seen") + PRIOR_TEXTS * usual) / (F.col("seen") * F.col("with_term") / F.col("together") + PRIOR_TEXTS)
-    return (
-        pairs.join(counts, "term")
-        .where((F.col("with_entity") < total) & (F.log(given_term / usual) >= -max_disclosure * F.log(usual)))
-        .select("term")
-        .distinct()
-    )
+    with_term = F.col("seen") * F.col("with_term") / F.col("together")
+    given_term = (F.col("seen") + PRIOR_TEXTS * usual) / (with_term + PRIOR_TEXTS)
+    informs = (F.col("with_entity") < total) & (F.log(given_term / usual) >= -max_disclosure * F.log(usual))
+    return pairs.join(counts, "term").where((least_share(F.col("seen"), with_term) > MIN_SHARE) & informs).select("term").distinct()
 
 
 def find_disclosures(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
