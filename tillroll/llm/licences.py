@@ -3,9 +3,11 @@
 A logistic regression over hashed single words and word pairs tells the
 licence families from ordinary text.  It learns from variations of the notices
 in ``NOTICES`` and from a bounded sample of the corpus's own paragraphs, which
-make up the class of unknown text.  A paragraph goes to a family only if its
+make up the class of unknown text.  A paragraph is a notice only if its
 probability exceeds what held-out ordinary paragraphs reach, and if it
-contains most of the word pairs of one of the family's notices.
+contains most of the word pairs of one of the notices.  The closest of these
+names the family.  Some families differ in a word or two, such as "Lesser", so
+a notice also needs the ``TELLING`` words that it has.
 
 Paragraphs are lines.  A notice may also be wrapped over several lines: a
 passage across line ends that holds most of a notice's word pairs, and little
@@ -32,27 +34,80 @@ from tillroll.sources.tables import read_table
 
 #: Usual wordings by which texts state their licence, by family.
 NOTICES = {
+    "agpl": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "bsd": (
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "SPDX-License-Identifier: BSD",
+    ),
+    "cc-by": (
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ),
+    "cc-by-nc": (
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
+    ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ),
-    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "lgpl": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL",
     ),
     "mit": (
         "Released under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+        "SPDX-License-Identifier: MIT",
+        "The MIT License (MIT)",
+    ),
+    "mpl": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ),
-    "mpl": ("Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 }
+#: Words that set a family apart from those with almost the same notices; a notice that has one is found only with it.
+TELLING = "affero agpl apache bsd gpl isc lesser lgpl mit mozilla mpl nc nd noncommercial noderivatives sa sharealike"
 UNKNOWN = "unknown"
 
 FEATURES = 1 << 14
@@ -87,6 +142,9 @@ class Paragraphs:
         np.cumsum(weights[slot(self.words)] + weights[slot(self.pairs)], axis=0, out=total[1:])
         return total[self.first_word[1:]] - total[self.first_word[:-1]]
 
+    def word_set(self, line: int) -> set[int]:
+        return set(self.words[self.first_word[line] : self.first_word[line + 1]].tolist())
+
     def pair_set(self, line: int) -> set[int]:
         return set(self.pairs[self.first_word[line] : self.first_word[line + 1] - 1].tolist())
 
@@ -111,6 +169,17 @@ class Model:
     bias: np.ndarray
     least: float
     notices: dict[str, list[set[int]]]
+    needed: dict[str, list[set[int]]]
+
+    def closest(self, pairs: set[int], words: set[int]) -> tuple[str, float] | None:
+        """Family of the notice that is most like a paragraph, and the share of the notice found in it."""
+        found = []
+        for family, notices in self.notices.items():
+            for notice, needed in zip(notices, self.needed[family]):
+                both = len(pairs & notice)
+                if both >= MIN_SHARED_PAIRS * len(notice) and needed <= words:
+                    found.append((both / len(pairs | notice), family, both / len(notice)))
+        return max(found)[1:] if found else None
 
     def probabilities(self, lines: Paragraphs) -> np.ndarray:
         length = np.sqrt(np.maximum(1, np.diff(lines.first_word)))[:, None]
@@ -144,7 +213,7 @@ def train(ordinary: list[str], steps: int = 200) -> Model:
     counts = np.diff(lines.first_word)
     line_of = np.repeat(np.arange(len(counts)), counts)
     slots = [(h & np.uint64(FEATURES - 1)).astype(np.int64) for h in (lines.words, lines.pairs)]
-    model = Model(names, np.zeros((FEATURES, len(names))), np.zeros(len(names)), 0.5, {})
+    model = Model(names, np.zeros((FEATURES, len(names))), np.zeros(len(names)), 0.5, {}, {})
     scale = 1 / np.sqrt(np.maximum(1, counts))[:, None]
     for _ in range(steps):
         error = share - share.sum(axis=1, keepdims=True) * model.probabilities(lines)
@@ -157,11 +226,18 @@ def train(ordinary: list[str], steps: int = 200) -> Model:
     if held_out:
         ordinary_lines = paragraphs(next(ta.pieces(pa.array([one_line(t) for t in held_out]), 1 << 40)))
         least = max(least, float(np.quantile(1 - model.probabilities(ordinary_lines)[:, -1], 0.999)))
-    own = {}
+    return Model(names, model.weights.astype(np.float32), model.bias, min(least, 0.9), *_known_notices())
+
+
+def _known_notices() -> tuple[dict[str, list[set[int]]], dict[str, list[set[int]]]]:
+    """Word pairs of every notice, and its telling words."""
+    telling = paragraphs(next(ta.pieces(pa.array([TELLING])))).word_set(0)
+    pairs, needed = {}, {}
     for family, notices in NOTICES.items():
         found = paragraphs(next(ta.pieces(pa.array(notices))))
-        own[family] = [found.pair_set(k) for k in range(len(notices))]
-    return Model(names, model.weights.astype(np.float32), model.bias, min(least, 0.9), own)
+        pairs[family] = [found.pair_set(k) for k in range(len(notices))]
+        needed[family] = [found.word_set(k) & telling for k in range(len(notices))]
+    return pairs, needed
 
 
 def _wrapped(lines: Paragraphs, notices: dict[str, list[set[int]]], taken: set[int]) -> list[tuple[int, int, int, int]]:
@@ -200,13 +276,10 @@ def _wrapped(lines: Paragraphs, notices: dict[str, list[set[int]]], taken: set[i
 def _scan(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def judge(lines: Paragraphs) -> Iterator[tuple[int, str, float, float]]:
         """Number, family, probability and share of the notice of every line that is one."""
-        chance = model.probabilities(lines)
-        best = chance[:, :-1].argmax(axis=1)
-        for line in np.flatnonzero(chance[np.arange(len(best)), best] >= model.least).tolist():
-            family, pairs = model.families[best[line]], lines.pair_set(line)
-            shared = max(len(pairs & notice) / len(notice) for notice in model.notices[family])
-            if shared >= MIN_SHARED_PAIRS:
-                yield line, family, float(chance[line, best[line]]), shared
+        chance = 1 - model.probabilities(lines)[:, -1]
+        for line in np.flatnonzero(chance >= model.least).tolist():
+            if closest := model.closest(lines.pair_set(line), lines.word_set(line)):
+                yield line, closest[0], float(chance[line]), closest[1]
 
     def of_piece(piece: ta.Texts, ids: pa.Array) -> Iterator[tuple]:
         lines = paragraphs(piece)
@@ -236,13 +309,13 @@ def _scan(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def ordinary_paragraphs(documents: DataFrame, most: int = ORDINARY_PARAGRAPHS) -> list[str]:
-    """At most ``most`` documents' last paragraphs, without the word licence and not too long, chosen by hash.
+    """At most ``most`` of all paragraphs without the word licence, chosen by hash; of long ones the beginning.
 
     Paragraphs are first thinned out to about that number, so what the tasks
     send to the driver does not grow with the corpus.
     """
-    line = F.element_at(F.split("text", "\n"), -1)
-    plain = documents.select(line.alias("line")).where(F.length("line").between(1, MAX_SAMPLE_CHARS) & ~F.lower("line").rlike("licen[cs]e"))
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") > 0)
+    plain = lines.where(~F.lower("line").rlike("licen[cs]e")).select(F.substring("line", 1, MAX_SAMPLE_CHARS).alias("line"))
     slot, slots = F.pmod(F.xxhash64("line"), F.lit(1 << 40)), 1 << 40
     share = min(1.0, 1.2 * most / max(1, plain.count()))
     return [row["line"] for row in plain.where(slot < int(share * slots)).orderBy(slot, "line").limit(most).collect()]
