@@ -53,7 +53,6 @@ def test_best_documents(spark, texts):
     docs = spark.createDataFrame([(*row, "kept") for row in documents], "doc_id long, text string, score string").repartition(5)
     queries = spark.createDataFrame(items, "item_id long, text string")
     found = ranked_search.search(ranked_search.index_documents(docs), queries)
-    key = lambda row: (row[0] is None, row)
     assert sorted((tuple(r) for r in found.collect() if r["item_id"] is not None)) == [r for r in plain_ranking(documents, [i for i in items if i[0] is not None], 10)]
     assert found.where("item_id is null").count() == 10
     assert ranked_search.search(ranked_search.index_documents(docs.where("false")), queries).count() == 0
