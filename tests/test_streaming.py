@@ -15,7 +15,7 @@ from tillroll.plans.star import fact_transactions
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs
 from tillroll.streaming.incremental import SOURCES, IncrementalFact
-from tillroll.streaming.runner import current_rows, files_stream, run_updates
+from tillroll.streaming.runner import files_stream, keyed_log, run_updates
 from tests.compare import assert_same_rows
 
 
@@ -42,14 +42,17 @@ def test_order_versions_stream_in_any_order_with_restart(spark, small):
     src = scratch()
     base = scratch()
     sink, ckpt = f"{base}/out", f"{base}/ckpt"
+
+    def merge():
+        return jobs.merge_order_versions(spark, files_stream(spark, glob, orders.schema, 1), sink, ckpt, fold_after=2)
+
     glob = os.path.join(src, "f*")
     for position, part in enumerate([3, 1, 0, 2]):
         sliced.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(os.path.join(src, f"f{position:03d}"))
         if position == 1:
             # The query stops after the first two files; the rest arrive later.
-            run_updates(jobs.latest_order_versions(files_stream(spark, glob, orders.schema, 1)), sink, ckpt)
-    run_updates(jobs.latest_order_versions(files_stream(spark, glob, orders.schema, 1)), sink, ckpt)
-    current = jobs.current_orders(spark, sink)
+            merge()
+    current = merge()
     assert_same_rows(current, latest_orders(orders).toPandas())
     assert_same_rows(jobs.status_counts(current), jobs.status_counts(latest_orders(orders)).toPandas())
 
@@ -72,8 +75,7 @@ def test_store_month_stream_counts_repeats_once(spark, small):
     slice_into_files(daily, os.path.join(src, "late"), 3, [0])
     base = scratch()
     stream = files_stream(spark, os.path.join(src, "{f*,late/f*}"), daily.schema, 1)
-    run_updates(jobs.store_month_totals(stream), f"{base}/out", f"{base}/ckpt")
-    got = current_rows(spark, f"{base}/out", ["store_id", "year", "month"])
+    got = run_updates(jobs.store_month_totals(stream), keyed_log(spark, f"{base}/out", ["store_id", "year", "month"]), f"{base}/ckpt")
     days = resolved_daily_revenue(daily)
     want = days.groupBy("store_id", F.year("Date").alias("year"), F.month("Date").alias("month")).agg(
         F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("revenue"),
@@ -90,8 +92,7 @@ def test_rating_stream_counts_each_review_once(spark, small):
     slice_into_files(reviews, os.path.join(src, "again"), 3, [2])
     base = scratch()
     stream = files_stream(spark, os.path.join(src, "{f*,again/f*}"), reviews.schema, 1)
-    run_updates(jobs.product_rating_totals(stream), f"{base}/out", f"{base}/ckpt")
-    got = current_rows(spark, f"{base}/out", ["product_id"]).select("product_id", "reviews", "rated", "avg_rating", "last_review")
+    got = run_updates(jobs.product_rating_totals(stream), keyed_log(spark, f"{base}/out", ["product_id"]), f"{base}/ckpt")
     want = reviews.groupBy("product_id").agg(
         F.countDistinct("review_id").alias("reviews"),
         F.count("rating").alias("rated"),
@@ -106,8 +107,8 @@ def test_traffic_stream_counts_late_rows(spark, small):
     src = scratch()
     slice_into_files(traffic.orderBy(F.col("date").desc()), src, 3, [0, 2, 1])
     base = scratch()
-    run_updates(jobs.traffic_totals(files_stream(spark, os.path.join(src, "f*"), traffic.schema, 1)), f"{base}/out", f"{base}/ckpt")
-    got = current_rows(spark, f"{base}/out", ["date", "traffic_source"]).select("date", "traffic_source", "sessions", "page_views", "rows")
+    log = keyed_log(spark, f"{base}/out", ["date", "traffic_source"])
+    got = run_updates(jobs.traffic_totals(files_stream(spark, os.path.join(src, "f*"), traffic.schema, 1)), log, f"{base}/ckpt").drop("avg_bounce_rate")
     want = traffic.groupBy("date", "traffic_source").agg(
         F.sum("sessions").alias("sessions"), F.sum("page_views").alias("page_views"), F.count(F.lit(1)).alias("rows")
     )
@@ -116,7 +117,7 @@ def test_traffic_stream_counts_late_rows(spark, small):
 
 def test_incremental_fact_equals_full_build(spark, small):
     tables = {name: read_table(spark, small, name) for name in SOURCES}
-    fact = IncrementalFact(spark, scratch(), range_width=20_000)
+    fact = IncrementalFact(spark, scratch(), fold_after=2)
     batches = 3
     sliced = {n: df.withColumn("_b", F.abs(F.xxhash64(*df.columns)) % batches) for n, df in tables.items()}
     for b in (2, 0, 1):
@@ -145,3 +146,28 @@ def test_incremental_fact_restarts_after_a_stop_in_the_first_batch(spark, sf0001
     assert fact.pending_batches() == []
     full = fact_transactions_build(spark, sf0001)
     assert fact.current().exceptAll(full).isEmpty() and fact.current().count() == full.count()
+
+
+def test_log_is_read_from_its_last_snapshot(spark, tmp_path):
+    log = keyed_log(spark, str(tmp_path / "log"), ["k"], fold_after=3)
+    log.create("k string, v int")
+    assert log.current().count() == 0
+    want = {}
+    for batch in range(11):
+        rows = [(None, batch), (f"k{batch % 4}", batch)]
+        want |= dict(rows)
+        for _ in range(2):  # a batch written twice counts once
+            log.write(spark.createDataFrame(rows, "k string, v int"), batch)
+        log.create("k string, v int")  # as at a restart
+        assert {r.k: r.v for r in log.current().collect()} == want
+        assert log.next_batch() == batch + 1
+    assert len(log.current().inputFiles()) <= 4 * 8
+    log.write(spark.createDataFrame([("k0", -5)], "k string, v int"), 1)  # already in the snapshot
+    assert {r.k: r.v for r in log.current().collect()} == want
+
+
+def test_stream_of_an_empty_table(spark, small, tmp_path):
+    schema = read_table(spark, small, "shop_orders").schema
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "in"))
+    stream = files_stream(spark, str(tmp_path / "in"), schema)
+    assert jobs.merge_order_versions(spark, stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).count() == 0

@@ -382,24 +382,23 @@ RAW_KEYS = (
 
 
 def duplicate_audit(df: DataFrame, table: str, keys) -> DataFrame:
-    """Rows, distinct keys and exact repeats of one table, in reducing steps.
+    """Rows, distinct keys and exact repeats of one table.
 
-    Whole rows are grouped first (repeats collapse map-side), the row groups
-    are then grouped by key, and one global aggregate totals both.
+    Both distinct counts share one exchange, and repeats collapse before it, so
+    a key with many rows doesn't load one task.  Nulls in a key equal each other.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
-    return per_key.agg(
-        F.sum("_rows").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
-        F.sum("_distinct_rows").cast("bigint").alias("_distinct_rows"),
-    ).select(
+    counts = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
+        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+    )
+    return counts.select(
         F.lit(table).alias("table_name"),
         F.lit(",".join(keys)).alias("key_columns"),
-        F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
+        "row_count",
         "distinct_keys",
-        (F.coalesce("row_count", F.lit(0).cast("bigint")) - F.col("distinct_keys")).alias("extra_key_rows"),
-        (F.coalesce("row_count", F.lit(0).cast("bigint")) - F.coalesce("_distinct_rows", F.lit(0).cast("bigint"))).alias("exact_repeat_rows"),
+        (F.col("row_count") - F.col("distinct_keys")).alias("extra_key_rows"),
+        (F.col("row_count") - F.col("distinct_rows")).alias("exact_repeat_rows"),
     )
 
 

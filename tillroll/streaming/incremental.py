@@ -3,53 +3,53 @@
 Every join of the transaction fact keys on order_id, so the fact lines of
 an order depend only on source rows of that order.  Source rows are landed
 per batch, sorted by order_id so Parquet row-group statistics let a range
-filter skip the rest; after a batch lands, only the order-id ranges
-(``order_id div range_width``) it touched are rebuilt from the landed rows
-and replace their fact partitions (dynamic partition overwrite).  New orders
-carry new ids, so a batch touches a few recent ranges plus the old ranges
-of late payments, returns and reviews.
+filter skip the rest.  After a batch lands, the lines of the orders it
+touched are built from all their landed rows and written to an update log;
+the fact holds, of every order, the lines of its last update.  So a batch
+joins and writes in proportion to the orders it touches, however their ids
+are spread.
 
 A batch is identified by its id: landing a batch overwrites the folder of
 that id, so merging it again gives the same landed rows and the same
-rebuilt ranges.  A merge interrupted after landing is finished by merging
+lines.  A merge interrupted after landing is finished by merging
 the same batch again; ``pending_batches`` lists such batches.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.plans.star import FACT_TRANSACTION_COLUMNS, fact_transactions
 from tillroll.session import checkpoint_root, materialize
 from tillroll.sources.tables import read_table
+from tillroll.streaming.runner import UpdateLog
 
 SOURCES = ("order_lines", "shop_orders", "payments", "product_returns", "product_reviews")
 
 
+def last_updated_lines(rows: DataFrame) -> DataFrame:
+    """Of every order, the lines of the last batch that has it."""
+    last = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["order_id", "batch_id"], "left_semi").select(*FACT_TRANSACTION_COLUMNS)
+
+
 class IncrementalFact:
     """A transaction fact kept current under ``base`` as source batches arrive."""
 
-    def __init__(self, spark: SparkSession, base: str, range_width: int = 100_000):
+    def __init__(self, spark: SparkSession, base: str, fold_after: int = 20):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.range_width = range_width
-
-    def _range(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("order_range", F.floor(F.col("order_id") / self.range_width).cast("bigint"))
+        self.lines = UpdateLog(spark, f"{self.base}/fact", last_updated_lines, fold_after)
 
     def _landing(self, table: str) -> str:
         return f"{self.base}/landing/{table}"
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.base}/fact"
-
     def merge_batch(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Land one batch of the five sources and rebuild the order ranges it touched.
+        """Land one batch of the five sources and rebuild the orders it touched.
 
         ``tables`` maps every source name to its rows in this batch (empty
         DataFrames for sources without new rows).
@@ -60,39 +60,24 @@ class IncrementalFact:
         # Marks the folder of merged batches before anything lands, so a stop in
         # the first batch leaves it pending.
         self.spark.createDataFrame([], "batch long").write.mode("ignore").parquet(f"{self.base}/done/batch=-1")
-        touched = None
         for name in SOURCES:
-            rows = tables[name]
-            rows.sortWithinPartitions("order_id").write.mode("overwrite").parquet(f"{self._landing(name)}/batch={batch_id}")
-            ranges = self._range(rows).select("order_range").distinct()
-            touched = ranges if touched is None else touched.union(ranges)
-        ranges = materialize(touched.distinct())
-        if not ranges.isEmpty():
-            self._rebuild(ranges, {name: tables[name].schema for name in SOURCES})
+            tables[name].sortWithinPartitions("order_id").write.mode("overwrite").parquet(f"{self._landing(name)}/batch={batch_id}")
+        ids = [tables[name].select("order_id") for name in SOURCES]
+        self._rebuild(materialize(reduce(DataFrame.union, ids).distinct()), {name: tables[name].schema for name in SOURCES})
         self._mark_done(batch_id)
 
-    def _landed(self, name: str, schema, ranges: DataFrame) -> DataFrame:
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        landed = self.spark.read.schema(full).parquet(self._landing(name))
-        # The span bound is pushed to the Parquet scan (row groups outside it
-        # are skipped); the join then keeps exactly the touched ranges.
-        low, high = ranges.agg(F.min("order_range"), F.max("order_range")).first()
-        span = (F.col("order_id") >= low * self.range_width) & (F.col("order_id") < (high + 1) * self.range_width)
-        return self._range(landed.where(span)).join(ranges, "order_range", "left_semi").drop("order_range", "batch")
-
-    def _rebuild(self, ranges: DataFrame, schemas) -> None:
-        t = {name: self._landed(name, schemas[name], ranges) for name in SOURCES}
-        fact = fact_transactions(
-            t["order_lines"], t["shop_orders"], t["payments"], t["product_returns"], t["product_reviews"], validate=False
-        )
-        (
-            self._range(fact)
-            .repartition("order_range")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_range")
-            .parquet(self.fact_path)
-        )
+    def _rebuild(self, orders: DataFrame, schemas) -> None:
+        """Write the lines of ``orders``, built from all their landed rows."""
+        # The span of ids is pushed to the Parquet scan, which skips row groups
+        # outside it; the join then keeps exactly the touched orders.
+        low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        sides = []
+        for name in SOURCES:
+            landed = self.spark.read.schema(schemas[name]).parquet(f"{self._landing(name)}/batch=*")
+            sides.append(landed.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi"))
+        fact = fact_transactions(*sides, validate=False)
+        self.lines.create(fact.schema)
+        self.lines.write(fact, self.lines.next_batch())
 
     def _mark_done(self, batch_id: int) -> None:
         marker = self.spark.createDataFrame([(int(batch_id),)], "batch long")
@@ -106,7 +91,7 @@ class IncrementalFact:
 
     def current(self) -> DataFrame:
         """The fact as of the last merged batch."""
-        return self.spark.read.parquet(self.fact_path).select(*FACT_TRANSACTION_COLUMNS)
+        return self.lines.current()
 
 
 def fact_transactions_incremental(spark: SparkSession, root: str) -> DataFrame:
