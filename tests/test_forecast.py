@@ -75,6 +75,36 @@ def test_forecast_csv_of_chosen_dates(spark, learned, tmp_path):
     assert written.count() == 2 * learned.select("store_id").distinct().count()
 
 
+def test_saved_forecast_gives_each_date_the_same_values(spark, sf0001, tmp_path):
+    series = ff.company_series(spark, sf0001)
+    promotions = spark.read.parquet(os.path.join(sf0001, "promotions.parquet"))
+    fitted = f.fit_forecast(spark, series, promotions, ff.prepare(series), model_cfg=FAST)
+    whole = {r.Date: r for r in fitted.forecast().collect()}
+    assert len(whole) == 548
+    fitted.save(str(tmp_path / "model"))
+    saved = f.FittedForecast.load(spark, str(tmp_path / "model"))
+    wanted = spark.sql("select explode(array(date'2023-02-03', date'2023-02-03', date'2024-06-30', date'2030-01-01', null)) as Date")
+    few = saved.forecast(wanted).collect()
+    assert sorted(r.Date.isoformat() for r in few) == ["2023-02-03", "2024-06-30"]
+    assert all(r == whole[r.Date] for r in few)
+
+    days = ff.campaign_dates(ff.horizon_dates(spark), promotions)
+    per_day = {r.Date: r.promo for r in ff.promo_calendar(ff.horizon_dates(spark), promotions).collect()}
+    campaigns = {}
+    for template, day in days.collect():
+        per_day[day] -= 1
+        campaigns.setdefault((template, day.year), []).append(whole[day])
+    assert set(per_day.values()) == {0}
+    got = f.campaign_forecast(days, saved.forecast(days)).collect()
+    assert {(r.template, r.year) for r in got} == set(campaigns) and len(got) == len(campaigns)
+    for r in got:
+        rows = campaigns[r.template, r.year]
+        assert r.days == len(rows)
+        assert r.revenue == pytest.approx(sum(x.Revenue for x in rows))
+        assert r.cogs == pytest.approx(sum(x.COGS for x in rows))
+        assert r.margin_pct == pytest.approx(100 * (r.revenue - r.cogs) / r.revenue)
+
+
 def test_diagnostics_train_share_matches_inverted_days(spark, sf001, learned):
     dense = ff.densify(ff.store_series(spark, sf001))
     diag = {r.store_id: r for r in f.diagnostics(dense, learned).collect()}

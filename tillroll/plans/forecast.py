@@ -17,14 +17,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import reduce
 from multiprocessing.pool import ThreadPool
+from operator import add
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import clip, safe_div
+from tillroll.functions.numeric import clip, money_sum, safe_div
 from tillroll.plans import forecast_features as ff
 from tillroll.plans.forecast_features import DEFAULT, KEY, ForecastConfig
 from tillroll.session import materialize
@@ -189,12 +191,13 @@ RATIO_MEMBER = Member(1.0, 3, "squared", 0.80, 42)
 class ModelConfig:
     """Learning of every member: the rounds are those with the smallest error on held-out days.
 
-    A trial fit of ``max_rounds`` leaves out one day in ``held_out_days`` and
-    is scored on them after each round; the final fit uses all days.
+    A trial fit of ``max_rounds`` leaves out the closing ``held_out_share`` of
+    the training span, as the horizon lies behind it too, and is scored on it
+    after each round; the final fit uses all days.
     """
 
     max_rounds: int = 60
-    held_out_days: int = 5
+    held_out_share: float = 0.2
     step: float = 0.15
     cost_max_depth: int = 3
     # Fits submitted at once from a thread pool, as Spark ML's tuners do;
@@ -220,8 +223,8 @@ def _gbt(member: Member, target: str, cfg: ModelConfig, rounds: int, depth_cap:
 
 def _fit_all(train: DataFrame, specs, cfg: ModelConfig) -> list:
     """Fit one model per (target, member, depth_cap) spec, several at a time."""
-
-    held_out = F.pmod(F.xxhash64("Date"), F.lit(cfg.held_out_days)) == 0
+    first, last = train.agg(F.min("Date"), F.max("Date")).first()
+    held_out = F.col("Date") > F.lit(last - (last - first) * cfg.held_out_share)
 
     def fit(spec):
         target, member, depth_cap = spec
@@ -234,15 +237,62 @@ def _fit_all(train: DataFrame, specs, cfg: ModelConfig) -> list:
         return pool.map(fit, specs)
 
 
-def _ensemble_prediction(score: DataFrame, target: str, members, models) -> DataFrame:
-    """Weighted sum of member predictions per (store_id, Date) of ``score``."""
-    total = None
-    out = score.select(KEY, "Date", "features")
-    for i, (member, model) in enumerate(zip(members, models)):
-        out = model.transform(out).withColumnRenamed("prediction", f"_p{i}")
-        term = F.col(f"_p{i}") * member.weight
-        total = term if total is None else total + term
-    return out.select(KEY, "Date", total.alias(f"pred_{target}"))
+# Per learned target: the column that its prediction gets, and the ensemble.
+ENSEMBLES = {
+    "log_rev_ratio": ("pred_log_rev", REVENUE_MEMBERS),
+    "log_cogs_ratio": ("pred_log_cogs", REVENUE_MEMBERS),
+    "cogs_ratio": ("pred_ratio", (RATIO_MEMBER,)),
+}
+
+
+class FittedForecast:
+    """Fitted models with the horizon days that they can be asked for.
+
+    ``days`` holds the model input and the expected values of each store and
+    horizon day, ``models`` the members of each ensemble by target.  A day's
+    forecast depends on its own row alone, so it is the same whichever days
+    are asked for.
+    """
+
+    def __init__(self, days: DataFrame, bounds: DataFrame, models: dict[str, list], cfg: ForecastConfig = DEFAULT) -> None:
+        self.days, self.bounds, self.models, self.cfg = days, bounds, models, cfg
+
+    def forecast(self, dates: DataFrame | None = None) -> DataFrame:
+        """Revenue and cost per store and day, of the whole horizon or of the wanted ``dates``.
+
+        ``dates`` has a Date column, and store_id if the days differ by store.
+        Repeats count once; dates outside the horizon give no row.
+        """
+        scored = self.days if dates is None else chosen_days(self.days, dates)
+        for target, (prediction, members) in ENSEMBLES.items():
+            terms = []
+            for member, model in zip(members, self.models[target]):
+                terms.append(F.col(f"{prediction}_{len(terms)}") * member.weight)
+                scored = model.transform(scored).withColumnRenamed("prediction", f"{prediction}_{len(terms) - 1}")
+            scored = scored.withColumn(prediction, reduce(add, terms))
+        return finish_forecast(scored, self.bounds, self.cfg)
+
+    def save(self, path: str) -> None:
+        """Save to a new folder, from which ``load`` takes the forecast without fitting again."""
+        self.days.write.parquet(f"{path}/days")
+        self.bounds.write.parquet(f"{path}/bounds")
+        for target, models in self.models.items():
+            for i, model in enumerate(models):
+                model.save(f"{path}/models/{target}-{i}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, cfg: ForecastConfig = DEFAULT) -> FittedForecast:
+        """A saved forecast; ``cfg`` gives the blending and clipping of costs."""
+        models = {
+            target: [GBTRegressionModel.load(f"{path}/models/{target}-{i}") for i in range(len(members))]
+            for target, (_, members) in ENSEMBLES.items()
+        }
+        return cls(spark.read.parquet(f"{path}/days"), spark.read.parquet(f"{path}/bounds"), models, cfg)
+
+
+def chosen_days(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows whose Date, and store_id if ``dates`` has it, is among ``dates``."""
+    return rows.join(dates, [c for c in (KEY, "Date") if c in rows.columns and c in dates.columns], "left_semi")
 
 
 def learned_forecast(
@@ -256,40 +306,40 @@ def learned_forecast(
     return forecast_prepared(spark, series, promotions, ff.prepare(series, cfg), cfg, model_cfg)
 
 
-def forecast_prepared(
+def fit_forecast(
     spark: SparkSession,
     series: DataFrame,
     promotions: DataFrame,
     prepared: ff.SeriesModel,
     cfg: ForecastConfig = DEFAULT,
     model_cfg: ModelConfig = ModelConfig(),
-) -> DataFrame:
-    """The learned forecast on tables already prepared by ``ff.prepare(series, cfg)``."""
+) -> FittedForecast:
+    """The models fitted on all training days of tables prepared by ``ff.prepare(series, cfg)``."""
     table = ff.feature_table(spark, series, promotions, prepared, cfg)
     assembler = VectorAssembler(inputCols=[KEY, *ff.FEATURES], outputCol="features", handleInvalid="keep")
     assembled = materialize(
         assembler.transform(table.withColumn(KEY, F.col(KEY).cast("double")).where(F.col("is_train") | F.col("is_horizon")))
         .select(F.col(KEY).cast("bigint").alias(KEY), "Date", "features", *ff.TARGETS, "is_train", "is_horizon")
     )
-    train = assembled.where(F.col("is_train"))
-    score = assembled.where(F.col("is_horizon"))
-    groups = (
-        ("log_rev_ratio", REVENUE_MEMBERS, None),
-        ("log_cogs_ratio", REVENUE_MEMBERS, model_cfg.cost_max_depth),
-        ("cogs_ratio", (RATIO_MEMBER,), None),
-    )
-    specs = [(target, member, cap) for target, members, cap in groups for member in members]
-    models = iter(_fit_all(train, specs, model_cfg))
-    rev, cost, ratio = (
-        _ensemble_prediction(score, target, members, [next(models) for _ in members]) for target, members, _ in groups
-    )
-    horizon = (
-        _horizon_expected(prepared)
-        .join(rev.withColumnRenamed("pred_log_rev_ratio", "pred_log_rev"), [KEY, "Date"], "left")
-        .join(cost.withColumnRenamed("pred_log_cogs_ratio", "pred_log_cogs"), [KEY, "Date"], "left")
-        .join(ratio.withColumnRenamed("pred_cogs_ratio", "pred_ratio"), [KEY, "Date"], "left")
-    )
-    return finish_forecast(horizon, prepared.bounds, cfg)
+    caps = {"log_cogs_ratio": model_cfg.cost_max_depth}
+    specs = [(target, member, caps.get(target)) for target, (_, members) in ENSEMBLES.items() for member in members]
+    fitted = iter(_fit_all(assembled.where(F.col("is_train")), specs, model_cfg))
+    models = {target: [next(fitted) for _ in members] for target, (_, members) in ENSEMBLES.items()}
+    expected = prepared.expected.select(KEY, "Date", "expected_revenue", "expected_cogs")
+    days = assembled.where(F.col("is_horizon")).select(KEY, "Date", "features").join(expected, [KEY, "Date"], "left")
+    return FittedForecast(days, prepared.bounds, models, cfg)
+
+
+def forecast_prepared(
+    spark: SparkSession,
+    series: DataFrame,
+    promotions: DataFrame,
+    prepared: ff.SeriesModel,
+    cfg: ForecastConfig = DEFAULT,
+    model_cfg: ModelConfig = ModelConfig(),
+) -> DataFrame:
+    """The learned forecast of the whole horizon on prepared tables."""
+    return fit_forecast(spark, series, promotions, prepared, cfg, model_cfg).forecast()
 
 
 def revenue_cost_forecast(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT, model_cfg: ModelConfig = ModelConfig()) -> DataFrame:
@@ -303,6 +353,22 @@ def company_revenue_forecast(spark: SparkSession, root: str, cfg: ForecastConfig
     return fc.select("Date", "Revenue", "COGS")
 
 
+def campaign_forecast(campaign_days: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Forecast totals of each campaign and year; a day of several campaigns counts fully in each."""
+    totals = campaign_days.join(forecast, "Date", "left").groupBy("template", F.year("Date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"), money_sum("Revenue").alias("revenue"), money_sum("COGS").alias("cogs")
+    )
+    return totals.withColumn("margin_pct", safe_div(100.0 * (F.col("revenue") - F.col("cogs")), F.col("revenue")))
+
+
+def campaign_window_forecast(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT, model_cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Company revenue, cost and margin that the forecast gives for each recurring campaign of the horizon."""
+    series, promotions = ff.company_series(spark, root), read_table(spark, root, "promotions")
+    fitted = fit_forecast(spark, series, promotions, ff.prepare(series, cfg), cfg, model_cfg)
+    days = ff.campaign_dates(ff.horizon_dates(spark, cfg), promotions)
+    return campaign_forecast(days, fitted.forecast(days.select("Date")))
+
+
 def write_forecast_csv(forecast: DataFrame, path: str, dates: DataFrame | None = None) -> None:
     """Write the forecast as CSV, Date as YYYY-MM-DD, sorted by store and Date.
 
@@ -310,9 +376,7 @@ def write_forecast_csv(forecast: DataFrame, path: str, dates: DataFrame | None =
     store_id if the days differ by store.
     """
     keys = [c for c in (KEY, "Date") if c in forecast.columns]
-    if dates is not None:
-        forecast = forecast.join(dates, [c for c in keys if c in dates.columns], "left_semi")
-    write_sorted_csv(forecast, path, keys, date_cols=["Date"])
+    write_sorted_csv(forecast if dates is None else chosen_days(forecast, dates), path, keys, date_cols=["Date"])
 
 
 def diagnostics(dense: DataFrame, forecast: DataFrame) -> DataFrame:

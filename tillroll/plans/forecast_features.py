@@ -10,6 +10,7 @@ bounded by the number of days and are broadcast to the store-day rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,14 +133,13 @@ def lunar_new_year_effect(spark: SparkSession, dates: DataFrame) -> DataFrame:
     )
 
 
-def promo_month_days(promotions: DataFrame) -> DataFrame:
-    """Recurring promotion templates expanded to month-days (at most 366 rows).
+def promo_template_days(promotions: DataFrame) -> DataFrame:
+    """Month-days on which each recurring promotion template runs, with its discount.
 
     A template is the campaign name without its digits (a trailing space
     makes another template); its latest edition gives the (month, day)
-    window, which wraps the year end when it starts after it ends.  Per
-    month-day: how many templates are active and their discount sum, for
-    all templates and for those that also run in even years.
+    window, which wraps the year end when it starts after it ends.
+    ``odd_only`` templates run in odd years only.
     """
     named = promotions.withColumn("template", F.regexp_replace("promo_name", "[0-9]+", ""))
     latest = named.groupBy("template").agg(F.max(F.struct("start_date", "end_date", "discount_value")).alias("v"))
@@ -150,10 +150,16 @@ def promo_month_days(promotions: DataFrame) -> DataFrame:
     year_start = F.make_date(F.lit(ref), F.lit(1), F.lit(1))
     days = F.when(s <= e, date_sequence(s, e)).otherwise(F.concat(date_sequence(s, year_end), date_sequence(year_start, e)))
     odd_only = F.trim("template").isin(*ODD_YEAR_ONLY_TEMPLATES)
-    expanded = latest.select(
-        F.explode(days).alias("d"), F.col("v.discount_value").alias("discount"), odd_only.alias("odd_only")
-    )
-    return expanded.groupBy(month_day("d").alias("mmdd")).agg(
+    expanded = latest.select("template", F.explode(days).alias("d"), F.col("v.discount_value").alias("discount"), odd_only.alias("odd_only"))
+    return expanded.select("template", month_day("d").alias("mmdd"), "discount", "odd_only")
+
+
+def promo_month_days(promotions: DataFrame) -> DataFrame:
+    """Per month-day (at most 366 rows): how many templates run and their discount sum.
+
+    Both are given for all templates and for those that also run in even years.
+    """
+    return promo_template_days(promotions).groupBy("mmdd").agg(
         F.count(F.lit(1)).alias("promo_all"),
         F.sum("discount").alias("discount_all"),
         F.sum(F.when(~F.col("odd_only"), 1).otherwise(0)).alias("promo_even"),
@@ -161,6 +167,18 @@ def promo_month_days(promotions: DataFrame) -> DataFrame:
     )
 
 
+def campaign_dates(dates: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Each recurring template with those of ``dates`` on which it runs."""
+    days = dates.withColumn("mmdd", month_day("Date")).join(promo_template_days(promotions), "mmdd")
+    return days.where(~F.col("odd_only") | (F.year("Date") % 2 == 1)).select("template", "Date")
+
+
+def horizon_dates(spark: SparkSession, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Every date of the forecast horizon."""
+    first, last = (F.lit(d).cast("date") for d in (cfg.horizon_start, cfg.horizon_end))
+    return spark.range(1).select(F.explode(date_sequence(first, last)).alias("Date"))
+
+
 def promo_calendar(dates: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per date: active recurring promotions and the sum of their discount values."""
     rules = promo_month_days(promotions)
@@ -366,28 +384,40 @@ FEATURES = (
 TARGETS = ("log_rev_ratio", "log_cogs_ratio", "cogs_ratio")
 
 
-@dataclass
 class SeriesModel:
-    """The prepared tables of one forecast run, built once and shared."""
-
-    dense: DataFrame
-    trend: DataFrame
-    expected: DataFrame
-    residual: DataFrame
-    bounds: DataFrame
-
-
-def prepare(series: DataFrame, cfg: ForecastConfig = DEFAULT) -> SeriesModel:
-    """Dense calendar, trend, expected values, targets and bounds of a series table.
+    """The prepared tables of one forecast run, each built when first used and then shared.
 
     The dense calendar and the expected values feed several later steps, so
     both are checkpointed once instead of being recomputed per branch.
     """
-    dense = materialize(densify(series, cfg))
-    trend = trend_scale(dense, cfg)
-    expected = materialize(expected_values(dense, trend, cfg))
-    residual = residual_target(dense, expected)
-    return SeriesModel(dense, trend, expected, residual, margin_bounds(dense, cfg))
+
+    def __init__(self, series: DataFrame, cfg: ForecastConfig = DEFAULT) -> None:
+        self.series, self.cfg = series, cfg
+
+    @cached_property
+    def dense(self) -> DataFrame:
+        return materialize(densify(self.series, self.cfg))
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        return trend_scale(self.dense, self.cfg)
+
+    @cached_property
+    def expected(self) -> DataFrame:
+        return materialize(expected_values(self.dense, self.trend, self.cfg))
+
+    @cached_property
+    def residual(self) -> DataFrame:
+        return residual_target(self.dense, self.expected)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return margin_bounds(self.dense, self.cfg)
+
+
+def prepare(series: DataFrame, cfg: ForecastConfig = DEFAULT) -> SeriesModel:
+    """Dense calendar, trend, expected values, targets and bounds of a series table."""
+    return SeriesModel(series, cfg)
 
 
 def feature_table(spark: SparkSession, series: DataFrame, promotions: DataFrame, prepared: SeriesModel, cfg: ForecastConfig = DEFAULT) -> DataFrame:
