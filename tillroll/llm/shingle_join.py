@@ -170,12 +170,23 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return (100 + percent) * overlap >= percent * (size_a + size_b)
 
 
+def _sizes_allow(size_a: str, size_b: str, percent: int) -> Column:
+    """Whether sets of these sizes can reach the percentage at all."""
+    return 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
-    of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
+    pairs = stored(pairs)
+
+    def of(end: str) -> DataFrame:
+        """The sets at this end of the pairs; no others are shuffled."""
+        wanted = sets.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
+        return wanted.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
+
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     similar = _similar(overlap, F.size("set_a"), F.size("set_b"), percent)
-    return stored(stored(pairs).join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b"))
+    return stored(pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b"))
 
 
 def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,7 +194,7 @@ def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
     return entries.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _nearby_pairs(entries: DataFrame) -> DataFrame:
+def _nearby_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of each node with the texts that stand for its shingles in other components, at most ``HEADS`` a node.
 
     A shingle's head is the text with the largest part of its first columns
@@ -191,8 +202,8 @@ def _nearby_pairs(entries: DataFrame) -> DataFrame:
     from.  Those with which a node shares most shingles come first.
     """
     central = entries.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("central"))
-    heads = entries.join(central, "node").groupBy("shingle").agg(F.max(F.struct("central", "node", "component")).alias("head"))
-    met = entries.join(heads, "shingle").where(F.col("component") != F.col("head.component"))
+    heads = entries.join(central, "node").groupBy("shingle").agg(F.max(F.struct("central", "node", "component", "n")).alias("head"))
+    met = entries.join(heads, "shingle").where((F.col("component") != F.col("head.component")) & _sizes_allow("n", "head.n", percent))
     counted = met.groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
     first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     return counted.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HEADS).select("a", "b")
@@ -204,7 +215,7 @@ def _product(entries: DataFrame, percent: int) -> DataFrame:
     entries = stored(entries.join(main, "shingle"))
     side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "main")))
     once = (F.col("component_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
-    sizes = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("component_a") != F.col("component_b"))
+    sizes = _sizes_allow("n_a", "n_b", percent) & (F.col("component_a") != F.col("component_b"))
     products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & sizes)
     counted = products.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(
         F.count("*").alias("shared"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b")
@@ -222,9 +233,9 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     entries = nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     shared = stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
     entries = stored(entries.join(shared, "shingle"))
-    meeting = nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node")
+    meeting = stored(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node"))
     sets = stored(documents.select(_row().alias("row"), "text").join(meeting, "row").mapInArrow(_sets(words), "node long, shingles array<long>"))
-    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node"))), sets, percent)
+    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), sets, percent)
     links = links.union(_links(_product(_with_component(entries, links), percent), sets, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
