@@ -210,13 +210,18 @@ def _nearby_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _product(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components whose overlap could still reach the percentage."""
+    """Pairs of nodes in different components whose overlap could still reach the percentage.
+
+    Sets that meet first at some column share nothing before it, so an entry is
+    multiplied only if what follows it in both sets could be enough.
+    """
     main = entries.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").drop("other")
     entries = stored(entries.join(main, "shingle"))
     side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "main")))
     once = (F.col("component_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
-    sizes = _sizes_allow("n_a", "n_b", percent) & (F.col("component_a") != F.col("component_b"))
-    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & sizes)
+    rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = _similar(rest, F.col("n_a"), F.col("n_b"), percent) & (F.col("component_a") != F.col("component_b"))
+    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & enough)
     counted = products.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(
         F.count("*").alias("shared"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b")
     )
