@@ -70,3 +70,10 @@ def test_long_texts_have_the_same_shingles_in_blocks(monkeypatch):
     monkeypatch.setattr(ta.word_blocks, "__defaults__", (100,))
     (*_, blocks), = shingle_join.shingle_sets(pa.array([text]))
     assert len(whole) == len(plain_set(text)) and np.array_equal(whole, blocks)
+
+
+def test_counts_of_a_pair_add_up_over_shingles_of_different_components(spark):
+    # Nodes 1 and 2 share their third to fifth columns; the fourth is also that of node 9.
+    entries = [(node, 20, place, place, 10 * node) for node in (1, 2) for place in (2, 3, 4)] + [(9, 1000, 0, 3, 5)]
+    pairs = shingle_join._product(spark.createDataFrame(entries, "node long, n long, place int, shingle long, component long"), 80)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]

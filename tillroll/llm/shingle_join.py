@@ -46,6 +46,7 @@ MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
 HEADS = 4
+SPARE = 2
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
 
@@ -165,9 +166,9 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    """Whether an overlap reaches the percentage of the union."""
-    return (100 + percent) * overlap >= percent * (size_a + size_b)
+def _similar(overlap: Column, sizes: Column, percent: int) -> Column:
+    """Whether an overlap reaches the percentage of the union of two sets, from the sum of their sizes."""
+    return (100 + percent) * overlap >= percent * sizes
 
 
 def _sizes_allow(size_a: str, size_b: str, percent: int) -> Column:
@@ -185,7 +186,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return wanted.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
 
     overlap = F.size(F.array_intersect("set_a", "set_b"))
-    similar = _similar(overlap, F.size("set_a"), F.size("set_b"), percent)
+    similar = _similar(overlap, F.size("set_a") + F.size("set_b"), percent)
     return stored(pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b"))
 
 
@@ -213,20 +214,22 @@ def _product(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components whose overlap could still reach the percentage.
 
     Sets that meet first at some column share nothing before it, so an entry is
-    multiplied only if what follows it in both sets could be enough.
+    multiplied only if it and what follows it in both sets could nearly be
+    enough.  The few entries beyond (``SPARE``) let the counts discard pairs.
     """
     main = entries.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").drop("other")
     entries = stored(entries.join(main, "shingle"))
     side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "main")))
     once = (F.col("component_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    enough = _similar(rest, F.col("n_a"), F.col("n_b"), percent) & (F.col("component_a") != F.col("component_b"))
-    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & enough)
-    counted = products.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(
-        F.count("*").alias("shared"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b")
+    sizes = F.col("n_a") + F.col("n_b")
+    apart = F.col("component_a") != F.col("component_b")
+    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & apart & _similar(rest + SPARE, sizes, percent))
+    # Which node is a depends on the shingle's main component: a pair's counts add up whichever way round.
+    counted = products.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), sizes.alias("sizes")).agg(
+        F.count("*").alias("shared"), F.min(rest).alias("rest")
     )
-    follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1
-    return counted.where(_similar(F.col("shared") + follow, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return counted.where(_similar(F.col("shared") + F.col("rest") - 1, F.col("sizes"), percent)).select("a", "b")
 
 
 def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
