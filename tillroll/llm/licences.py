@@ -113,6 +113,7 @@ UNKNOWN = "unknown"
 FEATURES = 1 << 14
 ORDINARY_PARAGRAPHS = 10_000
 MAX_SAMPLE_CHARS = 2_000
+LESSON_PARAGRAPHS = 500
 MIN_SHARED_PAIRS = 0.6
 MATCHES = "doc_id long, line long, licence string, probability double, shared double, text string"
 
@@ -201,30 +202,52 @@ def _variations(rng: np.random.Generator, copies: int = 60) -> tuple[list[str],
     return texts, families
 
 
+@dataclass
+class Lesson:
+    """Paragraphs that one step of the training learns from: all variations of the notices and some ordinary ones."""
+
+    lines: Paragraphs
+    share: np.ndarray
+    scale: np.ndarray
+    line_of: np.ndarray
+    slots: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: list[str], classes: list[int], number: int) -> Lesson:
+        """Every class weighs the same, however many of the texts it has."""
+        lines = paragraphs(next(ta.pieces(pa.array([" ".join(t.split()) or "-" for t in texts]), 1 << 40)))
+        target = np.eye(number)[classes]
+        counts = np.diff(lines.first_word)
+        slots = [(h & np.uint64(FEATURES - 1)).astype(np.int64) for h in (lines.words, lines.pairs)]
+        share = target / target.sum(axis=0).clip(1) / number
+        return cls(lines, share, 1 / np.sqrt(np.maximum(1, counts))[:, None], np.repeat(np.arange(len(counts)), counts), slots)
+
+    def improve(self, model: Model) -> None:
+        error = self.share - self.share.sum(axis=1, keepdims=True) * model.probabilities(self.lines)
+        pull = (error * self.scale)[self.line_of]
+        for slot in self.slots:
+            for k in range(pull.shape[1]):
+                model.weights[:, k] += 20 * np.bincount(slot, pull[:, k], FEATURES)
+        model.bias[:] += error.sum(axis=0)
+
+
 def train(ordinary: list[str], steps: int = 200) -> Model:
-    """Fit the classifier on variations of the notices and on ordinary paragraphs, a third of which calibrate it."""
+    """Fit the classifier on variations of the notices and on ordinary paragraphs, a third of which calibrate it.
+
+    The steps take turns with the ordinary paragraphs, about ``LESSON_PARAGRAPHS`` each.
+    """
     texts, families = _variations(np.random.default_rng(7))
     learned, held_out = ordinary[: 2 * len(ordinary) // 3], ordinary[2 * len(ordinary) // 3 :]
-    one_line = lambda text: " ".join(text.split()) or "-"
     names = [*NOTICES, UNKNOWN]
-    lines = paragraphs(next(ta.pieces(pa.array([one_line(t) for t in texts + learned]), 1 << 40)))
-    target = np.eye(len(names))[[names.index(f) for f in families] + [len(NOTICES)] * len(learned)]
-    share = target / target.sum(axis=0).clip(1) / len(names)
-    counts = np.diff(lines.first_word)
-    line_of = np.repeat(np.arange(len(counts)), counts)
-    slots = [(h & np.uint64(FEATURES - 1)).astype(np.int64) for h in (lines.words, lines.pairs)]
+    known = [names.index(f) for f in families]
+    turns = max(1, len(learned) // LESSON_PARAGRAPHS)
+    lessons = [Lesson.of(texts + part, known + [len(NOTICES)] * len(part), len(names)) for part in (learned[k::turns] for k in range(turns))]
     model = Model(names, np.zeros((FEATURES, len(names))), np.zeros(len(names)), 0.5, {}, {})
-    scale = 1 / np.sqrt(np.maximum(1, counts))[:, None]
-    for _ in range(steps):
-        error = share - share.sum(axis=1, keepdims=True) * model.probabilities(lines)
-        pull = (error * scale)[line_of]
-        for slot in slots:
-            for k in range(len(names)):
-                model.weights[:, k] += 20 * np.bincount(slot, pull[:, k], FEATURES)
-        model.bias[:] += error.sum(axis=0)
+    for step in range(steps):
+        lessons[step % turns].improve(model)
     least = 0.5
     if held_out:
-        ordinary_lines = paragraphs(next(ta.pieces(pa.array([one_line(t) for t in held_out]), 1 << 40)))
+        ordinary_lines = paragraphs(next(ta.pieces(pa.array([" ".join(t.split()) or "-" for t in held_out]), 1 << 40)))
         least = max(least, float(np.quantile(1 - model.probabilities(ordinary_lines)[:, -1], 0.999)))
     return Model(names, model.weights.astype(np.float32), model.bias, min(least, 0.9), *_known_notices())
 
