@@ -37,3 +37,10 @@ def title_key_py(title: str | None) -> str | None:
 def title_key(titles: pd.Series) -> pd.Series:
     """Vectorised title key (Arrow batches); see ``title_key_py``."""
     return titles.map(title_key_py, na_action="ignore")
+
+
+@F.pandas_udf(T.StringType())
+def folded_text(texts: pd.Series) -> pd.Series:
+    """Lower case in NFC form, so that neither case nor the way accents are stored tells two texts apart."""
+    nfc = lambda text: unicodedata.normalize("NFC", text)
+    return texts.map(lambda text: text.lower() if text.isascii() else nfc(nfc(text).lower()), na_action="ignore")
