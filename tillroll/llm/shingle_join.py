@@ -6,10 +6,10 @@ set are one row of the matrix.
 
 The columns are ordered from rare to common shingles.  By their sizes, two
 similar sets overlap so much that they meet among each one's first fifth of
-the columns.  Only these entries are multiplied, one shared shingle after
-another, and the overlap counts add up for each pair.  Pairs whose count, with
-all that could still follow, stays below what their sizes demand are discarded;
-the others are compared in full.
+the columns.  This block is multiplied first, and its overlap is counted for
+each pair that meets early enough.  Pairs whose count, with all that could still
+follow, stays below what their sizes demand are discarded; for the others the
+whole sets are counted.
 
 A shingle may be shared by very many similar texts.  So each text is first
 compared with one that stands for its shingles, which joins most of a group.
@@ -46,7 +46,6 @@ MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
 HEADS = 4
-SPARE = 2
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
 
@@ -176,18 +175,31 @@ def _sizes_allow(size_a: str, size_b: str, percent: int) -> Column:
     return 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
-    pairs = stored(pairs)
+def _at(end: str, pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The table's rows for the nodes at this end of the pairs, its columns named for that end; no others are shuffled."""
+    wanted = table.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
+    return wanted.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "node"))
+
 
-    def of(end: str) -> DataFrame:
-        """The sets at this end of the pairs; no others are shuffled."""
-        wanted = sets.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
-        return wanted.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
+def _still_possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap among the first columns, with all that could follow, is enough.
 
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    similar = _similar(overlap, F.size("set_a") + F.size("set_b"), percent)
-    return stored(pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b"))
+    Of two sets, the one whose first columns end earlier has all it shares with
+    the other up to there counted.  So no more can follow than the longer rest.
+    """
+    counted = F.size(F.array_intersect("first_a", "first_b"))
+    follows = F.greatest(*(F.col(f"n_{end}") - F.size(f"first_{end}") for end in "ab"))
+    columns = nodes.select("node", "n", "first")
+    both = pairs.join(_at("a", pairs, columns), "a").join(_at("b", pairs, columns), "b")
+    return both.where(_similar(counted + follows, F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
+    pairs = stored(_still_possible(stored(pairs), nodes, percent))
+    overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similar = _similar(overlap, F.size("shingles_a") + F.size("shingles_b"), percent)
+    return stored(pairs.join(_at("a", pairs, sets), "a").join(_at("b", pairs, sets), "b").where(similar).select("a", "b"))
 
 
 def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -211,25 +223,21 @@ def _nearby_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _product(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components whose overlap could still reach the percentage.
+    """Pairs of nodes in different components that meet early enough to reach the percentage.
 
     Sets that meet first at some column share nothing before it, so an entry is
-    multiplied only if it and what follows it in both sets could nearly be
-    enough.  The few entries beyond (``SPARE``) let the counts discard pairs.
+    multiplied only if it and what follows it in both sets could be enough.
     """
     main = entries.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").drop("other")
     entries = stored(entries.join(main, "shingle"))
     side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "main")))
     once = (F.col("component_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    sizes = F.col("n_a") + F.col("n_b")
     apart = F.col("component_a") != F.col("component_b")
-    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & apart & _similar(rest + SPARE, sizes, percent))
-    # Which node is a depends on the shingle's main component: a pair's counts add up whichever way round.
-    counted = products.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), sizes.alias("sizes")).agg(
-        F.count("*").alias("shared"), F.min(rest).alias("rest")
-    )
-    return counted.where(_similar(F.col("shared") + F.col("rest") - 1, F.col("sizes"), percent)).select("a", "b")
+    enough = _similar(rest, F.col("n_a") + F.col("n_b"), percent)
+    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & apart & enough)
+    # Which node is a depends on the shingle's main component.
+    return products.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -243,8 +251,8 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     entries = stored(entries.join(shared, "shingle"))
     meeting = stored(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node"))
     sets = stored(documents.select(_row().alias("row"), "text").join(meeting, "row").mapInArrow(_sets(words), "node long, shingles array<long>"))
-    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), sets, percent)
-    links = links.union(_links(_product(_with_component(entries, links), percent), sets, percent))
+    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), nodes, sets, percent)
+    links = links.union(_links(_product(_with_component(entries, links), percent), nodes, sets, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
     return rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(groups, "node", "left").select(
