@@ -1,7 +1,8 @@
 """Training corpus from raw documents: filter, clean, deduplicate, decontaminate and pack.
 
 ``run`` applies the stages in order.  Each stage reads what the one before it
-has written, so a lost executor or a failed stage costs no earlier work.
+has written, so a lost executor costs no earlier work.  A run that is given a
+folder goes on there after the last stage that an earlier run has finished.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tillroll.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+FINISHED = "stage string, path string"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that no quality rule rejects."""
@@ -55,15 +59,30 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
+def _finished(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where the result of each finished stage lies."""
+    try:
+        return {row["stage"]: row["path"] for row in spark.read.schema(FINISHED).parquet(f"{folder}/finished").collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+
+
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Packed training sequences of the documents in ``root``.
 
-    The stages' results are Parquet folders below the shared checkpoint
-    folder and stay there after the run.
+    The stages' results are Parquet folders below ``folder``, by default a new
+    one in the shared checkpoint folder, and stay there after the run.  Finished
+    stages found in ``folder`` are not run again, so give each corpus its own.
     """
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    finished = _finished(spark, folder)
     docs = read_table(spark, root, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if name not in finished:
+            finished[name] = f"{folder}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, root).write.parquet(finished[name])
+            spark.createDataFrame([(name, finished[name])], FINISHED).coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+        docs = spark.read.parquet(finished[name])
     return docs
