@@ -1,5 +1,7 @@
 """The pipeline's stages on the sample tables: every stage keeps the documents' columns and clean documents."""
 
+import pytest
+
 import corpus_pipeline
 from tillroll.session import materialize
 
@@ -20,3 +22,24 @@ def test_run_packs_what_the_stages_keep(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sf0001, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name, fails=False):
+        def apply(spark, docs, root):
+            ran.append(name)
+            if fails and ran.count(name) == 1:
+                raise RuntimeError("stopped")
+            return docs.where(f"doc_id % {len(name) + 1} > 0")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("bb"), stage("ccc", fails=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf0001, str(tmp_path))
+    kept = corpus_pipeline.run(spark, sf0001, str(tmp_path))
+    assert ran == ["a", "bb", "ccc", "ccc"]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert kept.count() == documents.where("doc_id % 2 > 0 and doc_id % 3 > 0 and doc_id % 4 > 0").count()
