@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tillroll.llm import shingle_join
 from tillroll.llm import text_arrays as ta
@@ -77,3 +78,14 @@ def test_counts_of_a_pair_add_up_over_shingles_of_different_components(spark):
     entries = [(node, 20, place, place, 10 * node) for node in (1, 2) for place in (2, 3, 4)] + [(9, 1000, 0, 3, 5)]
     pairs = shingle_join._product(spark.createDataFrame(entries, "node long, n long, place int, shingle long, component long"), 80)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+
+
+def test_only_texts_still_to_compare_are_moved(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, " ".join(made_up(rng, 9))) for i in range(2000)], "doc_id long, text string")
+    rows = docs.select("doc_id", shingle_join._row().alias("row"), "text")
+    wanted = rows.where("doc_id % 100 = 0").select("row", F.col("doc_id").alias("node"))
+    passed = {r["doc_id"] for r in shingle_join._likely(rows, "row", wanted).select("doc_id").collect()}
+    assert passed >= set(range(0, 2000, 100)) and len(passed) < 30
+    sets = {r["node"]: len(r["shingles"]) for r in shingle_join._whole_sets(docs, wanted, 5).collect()}
+    assert sets == dict.fromkeys(range(0, 2000, 100), 5)

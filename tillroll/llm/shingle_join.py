@@ -46,6 +46,7 @@ MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
 HEADS = 4
+FILTER_WORDS = 1 << 18
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
 
@@ -175,10 +176,26 @@ def _sizes_allow(size_a: str, size_b: str, percent: int) -> Column:
     return 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
 
 
-def _at(end: str, pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """The table's rows for the nodes at this end of the pairs, its columns named for that end; no others are shuffled."""
-    wanted = table.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
-    return wanted.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "node"))
+def _likely(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The table's rows whose key (a hash) is wanted, and few others, found without a shuffle of the table.
+
+    The wanted keys are marked in a bitmap of at most ``FILTER_WORDS`` words of
+    64 bits, so it stays small enough for every task however many keys there are.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return table.join(F.broadcast(bitmap), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The nodes of the pairs."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _at(end: str, table: DataFrame) -> DataFrame:
+    """The table with its columns named for this end of a pair."""
+    return table.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "node"))
 
 
 def _still_possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -189,17 +206,25 @@ def _still_possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     """
     counted = F.size(F.array_intersect("first_a", "first_b"))
     follows = F.greatest(*(F.col(f"n_{end}") - F.size(f"first_{end}") for end in "ab"))
-    columns = nodes.select("node", "n", "first")
-    both = pairs.join(_at("a", pairs, columns), "a").join(_at("b", pairs, columns), "b")
+    columns = _likely(nodes.select("node", "n", "first"), "node", _ends(pairs))
+    both = pairs.join(_at("a", columns), "a").join(_at("b", columns), "b")
     return both.where(_similar(counted + follows, F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _whole_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """All shingles of these nodes, from one text each; hardly any other text is shuffled."""
+    texts = _likely(documents.select(_row().alias("row"), "text"), "row", nodes)
+    return texts.join(nodes.select("row", "node"), "row").mapInArrow(_sets(words), "node long, shingles array<long>")
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
     pairs = stored(_still_possible(stored(pairs), nodes, percent))
+    compared = stored(nodes.select("row", "node").join(_ends(pairs), "node"))
+    sets = stored(_whole_sets(documents, compared, words))
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
     similar = _similar(overlap, F.size("shingles_a") + F.size("shingles_b"), percent)
-    return stored(pairs.join(_at("a", pairs, sets), "a").join(_at("b", pairs, sets), "b").where(similar).select("a", "b"))
+    return stored(pairs.join(_at("a", sets), "a").join(_at("b", sets), "b").where(similar).select("a", "b"))
 
 
 def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -249,10 +274,8 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     entries = nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     shared = stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
     entries = stored(entries.join(shared, "shingle"))
-    meeting = stored(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("row", "node"))
-    sets = stored(documents.select(_row().alias("row"), "text").join(meeting, "row").mapInArrow(_sets(words), "node long, shingles array<long>"))
-    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), nodes, sets, percent)
-    links = links.union(_links(_product(_with_component(entries, links), percent), nodes, sets, percent))
+    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), nodes, documents, words, percent)
+    links = links.union(_links(_product(_with_component(entries, links), percent), nodes, documents, words, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
     return rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(groups, "node", "left").select(
