@@ -27,3 +27,7 @@ def few_cores(spark):
 
 def test_shuffled_rows_are_dealt_to_several_tasks(spark, root, few_cores):
     assert read_table(spark, root, "numbers").groupBy("x").count().rdd.getNumPartitions() >= 3
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, root, few_cores):
+    assert read_table(spark, root, "numbers").rdd.getNumPartitions() >= 2
