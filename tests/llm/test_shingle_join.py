@@ -89,3 +89,32 @@ def test_only_texts_still_to_compare_are_moved(spark):
     assert passed >= set(range(0, 2000, 100)) and len(passed) < 30
     sets = {r["node"]: len(r["shingles"]) for r in shingle_join._whole_sets(docs, wanted, 5).collect()}
     assert sets == dict.fromkeys(range(0, 2000, 100), 5)
+
+
+def test_few_pairs_are_formed_among_copies_of_a_text_that_is_missing(spark, monkeypatch):
+    # Made-up copies.  Those with four words replaced are just too far from the first, which differs in its last word.
+    rng = random.Random(11)
+    base = made_up(rng, 150)
+    texts = [" ".join(base[:-1] + ["last"])]
+    for k in range(300):
+        places = rng.sample(range(9, 140, 6), 3)
+        words = list(base)
+        for at in places + [0] if k % 3 == 0 else places[: k % 3 + 1]:
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    formed = []
+
+    def counting(pairs_of):
+        def counted(*args):
+            pairs = shingle_join.stored(pairs_of(*args))
+            formed.append(pairs.count())
+            return pairs
+
+        return counted
+
+    for name in ("_product", "_pairs_around_centres"):
+        monkeypatch.setattr(shingle_join, name, counting(getattr(shingle_join, name)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, shingle_join.similar_documents(docs).collect()))
+    assert found == plain_groups(texts)
+    assert sum(formed) < 10 * len(texts)

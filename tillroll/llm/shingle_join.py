@@ -12,9 +12,12 @@ follow, stays below what their sizes demand are discarded; for the others the
 whole sets are counted.
 
 A shingle may be shared by very many similar texts.  So each text is first
-compared with one that stands for its shingles, which joins most of a group.
-The product then leaves out pairs that are already connected, and
-pairs within a shingle's main component are never formed.
+compared with some that stand for its shingles, which joins most of a group.
+The others of the group are not similar enough to its centre.  They share most
+shingles with every member, yet can only be similar to one whose differences
+from the centre they share.  So many texts around one centre are multiplied by these
+differences, of which most occur once, and all other pairs by their shingles.
+Pairs that are already connected are left out.
 
 How common a shingle is comes from a table of counters of fixed size, over all
 documents.  It only decides the order: shingles that share a counter are told
@@ -46,6 +49,7 @@ MIN_PERCENT = 80
 COUNTERS = 1 << 20
 MERGED_TABLES = 32
 HEADS = 4
+LARGE_GROUP = 64
 FILTER_WORDS = 1 << 18
 
 ROWS = "doc_id long, row long, n long, node long, first array<long>"
@@ -227,44 +231,108 @@ def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int,
     return stored(pairs.join(_at("a", sets), "a").join(_at("b", sets), "b").where(similar).select("a", "b"))
 
 
-def _with_component(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The entries with the component of their node under the links found so far."""
-    return entries.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _heads(entries: DataFrame, percent: int) -> DataFrame:
+    """The texts that stand for each node's shingles (itself too), with the number of these shingles.
 
+    A shingle's head is the text with the largest part of its first columns
+    shared, and with most texts: of a group of near copies the one closest to
+    what they were copied from.
+    """
+    part = F.count(F.lit(1)) / F.first("n")
+    central = entries.groupBy("node").agg(F.struct(part.alias("part"), F.sum("holders").alias("holders")).alias("central"))
+    heads = entries.join(central, "node").groupBy("shingle").agg(F.max(F.struct("central", "node", "n")).alias("head"))
+    met = entries.join(heads, "shingle").where(_sizes_allow("n", "head.n", percent))
+    return met.groupBy("node", F.col("head.node").alias("head"), F.col("head.central").alias("central")).count()
 
-def _nearby_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each node with the texts that stand for its shingles in other components, at most ``HEADS`` a node.
 
-    A shingle's head is the text with the largest part of its first columns
-    shared: of a group of near copies the one closest to what they were copied
-    from.  Those with which a node shares most shingles come first.
+def _nearby_pairs(heads: DataFrame) -> DataFrame:
+    """Pairs of each node with the heads, at most ``HEADS``, with which it shares most shingles."""
+    first = Window.partitionBy("node").orderBy(F.desc("count"), "head")
+    others = heads.where("node != head").withColumn("rank", F.row_number().over(first))
+    return others.where(F.col("rank") <= HEADS).select(F.col("node").alias("a"), F.col("head").alias("b"))
+
+
+def _centres(heads: DataFrame) -> DataFrame:
+    """The centre of each node in a large group: the nearest head of its nearest head, so that a group has few.
+
+    In smaller groups a node has few pairs anyway.
     """
-    central = entries.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("central"))
-    heads = entries.join(central, "node").groupBy("shingle").agg(F.max(F.struct("central", "node", "component", "n")).alias("head"))
-    met = entries.join(heads, "shingle").where((F.col("component") != F.col("head.component")) & _sizes_allow("n", "head.n", percent))
-    counted = met.groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
-    first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    return counted.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HEADS).select("a", "b")
+    nearest = stored(heads.groupBy("node").agg(F.max(F.struct("count", "central", "head"))["head"].alias("head")))
+    centres = nearest.join(nearest.select(F.col("node").alias("head"), F.col("head").alias("centre")), "head").select("node", "centre")
+    large = centres.groupBy("centre").count().where(F.col("count") >= LARGE_GROUP).select("centre")
+    return centres.join(large, "centre")
+
+
+def _differences(centres: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that only a node or only its centre has, of nodes with fewer of these than shingles."""
+    around = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("central"))
+    apart = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
+    sizes = F.size("shingles").alias("n"), F.size("central").alias("n_centre")
+    return centres.join(sets, "node").join(around, "centre").select("node", "centre", *sizes, apart.alias("apart")).where(F.size("apart") < F.col("n"))
+
+
+def _with_component(table: DataFrame, found: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
+    """The table with the component that was found for a column of nodes."""
+    return table.join(found.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _product(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components that meet early enough to reach the percentage.
+def _pairs_around_centres(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes around one centre, in different components, that share early enough differences from it.
+
+    Sets x and y differ in as many shingles as they differ from the centre in,
+    less twice the differences they share.  If they need to share none, both are
+    similar to the centre and thus connected.  So one of a pair is outside the
+    centre's component, and the other shares about half its differences or more:
+    it needs only the rarer half of its entries.  Rare are those that few nodes
+    around the centre have.
+    """
+    whole, apart = 100 + percent, 100 - percent
+    open_centres = differences.where("component != main").select("centre").distinct()
+    entries = differences.join(open_centres, "centre").withColumn("d", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart")
+    held = entries.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held"))
+    common_last = Window.partitionBy("node").orderBy(F.desc("held"), "shingle")
+    entries = stored(entries.join(held, ["centre", "shingle"]).withColumn("rest", F.row_number().over(common_last)).where("held > 1"))
+    side = lambda end: entries.select("centre", "shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "n_centre", "d", "rest", "component", "main")))
+    outside = side("a").where("component_a != main_a")
+    rarer = side("b").where(2 * whole * F.col("rest_b") > whole * F.col("d_b") - apart * (F.col("n_b") - F.col("n_centre_b")))
+    shared = 2 * whole * F.least("rest_a", "rest_b") >= whole * (F.col("d_a") + F.col("d_b")) - apart * (F.col("n_a") + F.col("n_b"))
+    products = outside.join(rarer, ["centre", "shingle"]).where((F.col("component_a") != F.col("component_b")) & shared)
+    return products.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _product(entries: DataFrame, percent: int, group: str = "component") -> DataFrame:
+    """Pairs of nodes in different components and groups that meet early enough to reach the percentage.
 
     Sets that meet first at some column share nothing before it, so an entry is
     multiplied only if it and what follows it in both sets could be enough.
+    Pairs within a shingle's main group are never formed.
     """
-    main = entries.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").drop("other")
+    entries = entries.withColumn("group", F.col(group))
+    main = entries.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main < other").drop("other")
     entries = stored(entries.join(main, "shingle"))
-    side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "main")))
-    once = (F.col("component_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
+    side = lambda end: entries.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "place", "component", "group", "main")))
+    once = (F.col("group_b") == F.col("main_b")) | (F.col("node_a") < F.col("node_b"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    apart = F.col("component_a") != F.col("component_b")
+    apart = (F.col("component_a") != F.col("component_b")) & (F.col("group_a") != F.col("group_b"))
     enough = _similar(rest, F.col("n_a") + F.col("n_b"), percent)
-    products = side("a").where("component_a != main_a").join(side("b"), "shingle").where(once & apart & enough)
-    # Which node is a depends on the shingle's main component.
+    products = side("a").where("group_a != main_a").join(side("b"), "shingle").where(once & apart & enough)
+    # Which node is a depends on the shingle's main group.
     return products.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def _close(apart: Column, sizes: Column, percent: int) -> Column:
+    """``_similar``, from the number of shingles that only one of two sets has."""
+    return (100 + percent) * apart <= (100 - percent) * sizes
+
+
+def _similar_around_centres(pairs: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of pairs around one centre, told from their differences alone."""
+    table = differences.select("node", "n", "apart")
+    apart = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
+    both = pairs.join(_at("a", table), "a").join(_at("b", table), "b")
+    return stored(both.where(_close(apart, F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
+
+
 def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Size of the shingle set ``n`` and ``component`` (smallest id reachable) of every document."""
     common = commonness(documents, words)
@@ -272,10 +340,23 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     rows = stored(rows)
     nodes = stored(rows.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("smallest"), F.first("n").alias("n"), F.first("first").alias("first")))
     entries = nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
-    shared = stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
+    shared = stored(entries.groupBy("shingle").count().where("count > 1").withColumnRenamed("count", "holders"))
     entries = stored(entries.join(shared, "shingle"))
-    links = _links(_nearby_pairs(entries.withColumn("component", F.col("node")), percent), nodes, documents, words, percent)
-    links = links.union(_links(_product(_with_component(entries, links), percent), nodes, documents, words, percent))
+    heads = stored(_heads(entries, percent))
+    links = _links(_nearby_pairs(heads), nodes, documents, words, percent)
+    centres = stored(_centres(heads))
+    grouped = centres.select("node").union(centres.select("centre")).distinct()
+    sets = stored(_whole_sets(documents, stored(nodes.select("row", "node").join(grouped, "node")), words))
+    differences = stored(_differences(centres, sets))
+    central = differences.where((F.col("node") != F.col("centre")) & _close(F.size("apart"), F.col("n") + F.col("n_centre"), percent))
+    links = links.union(central.select("node", "centre"))
+    found = components(links)
+    around = _pairs_around_centres(_with_component(_with_component(differences, found), found, "centre", "main"), percent)
+    # A hashed component is not taken for a centre.
+    group = F.coalesce("centre", F.xxhash64("component"))
+    grouped = _with_component(entries, found).join(differences.select("node", "centre"), "node", "left").withColumn("group", group)
+    links = links.union(_similar_around_centres(around, differences, percent))
+    links = links.union(_links(_product(grouped, percent, "group"), nodes, documents, words, percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
     return rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(groups, "node", "left").select(
