@@ -118,3 +118,29 @@ def test_few_pairs_are_formed_among_copies_of_a_text_that_is_missing(spark, monk
     found = sorted(map(tuple, shingle_join.similar_documents(docs).collect()))
     assert found == plain_groups(texts)
     assert sum(formed) < 10 * len(texts)
+
+
+def test_counters_of_many_tasks_add_up(spark):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(" ".join(made_up(rng, 30)),) for _ in range(100)] * 3, "text string")
+    assert np.array_equal(shingle_join.commonness(docs.repartition(20)), shingle_join.commonness(docs.coalesce(1)))
+
+
+def test_few_links_are_joined_by_few_tasks(spark):
+    conf = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    context = spark.sparkContext
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        context.setJobGroup("few links", "components of one chain")
+        found = shingle_join.components(chain).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few links") for stage in tracker.getJobInfo(job).stageIds}
+    assert sorted(map(tuple, found)) == [(node, 0) for node in range(201)]
+    assert sum(info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage))) < 1000

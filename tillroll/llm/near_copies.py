@@ -30,13 +30,14 @@ from pyspark.sql import types as T
 from xxhash import xxh64_digest
 
 from tillroll.llm.text_arrays import word_blocks
-from tillroll.session import materialize
+from tillroll.session import materialize, stored
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 BITS = 64
 HASH_SEED = 42
+LINKS_PER_TASK = 1 << 20
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -131,12 +132,17 @@ def components(links: DataFrame) -> DataFrame:
     component of its component.  So whole components merge at once, and the
     number of passes follows the logarithm of the longest chain.  Labels only
     get smaller: an unchanged sum means that none has changed.
+
+    Links are few beside the documents they come from.  So the labels are
+    written by as many tasks as the links need, and small ones are broadcast:
+    a pass then takes a few tasks, not several shuffles of mostly empty partitions.
     """
-    edges = materialize(links.union(links.select("b", "a")).distinct())
+    edges = stored(links.union(links.select("b", "a")).distinct())
+    tasks = 1 + edges.count() // LINKS_PER_TASK
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
     before = None
     while True:
-        labels = materialize(labels)
+        labels = stored(labels.coalesce(tasks))
         total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         if total == before:
             return labels

@@ -47,7 +47,7 @@ from tillroll.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COUNTERS = 1 << 20
-MERGED_TABLES = 32
+MERGED_TABLES = 8
 HEADS = 4
 LARGE_GROUP = 64
 FILTER_WORDS = 1 << 18
@@ -122,15 +122,15 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def commonness(documents: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Per counter, how often its shingles occur in the corpus, in eighths of a power of two.
 
-    The tasks' tables are added up a few at a time, so none reads many and
-    the driver gets at most ``MERGED_TABLES``.
+    The tasks' tables are added up ``MERGED_TABLES`` at a time, so no task reads
+    many and the driver gets one.
     """
     tables = documents.select("text").mapInArrow(_count(words), "counters binary")
     left = documents.rdd.getNumPartitions()
-    while left > MERGED_TABLES:
+    while left > 1:
         left = -(-left // MERGED_TABLES)
         tables = tables.repartition(left).mapInArrow(_add, "counters binary")
-    total = sum((np.frombuffer(r["counters"], np.int64) for r in tables.toLocalIterator()), np.zeros(COUNTERS, np.int64))
+    total = sum((np.frombuffer(r["counters"], np.int64) for r in tables.collect()), np.zeros(COUNTERS, np.int64))
     return (8 * np.log2(1 + total)).clip(max=511).astype(np.uint16)
 
 
@@ -193,8 +193,8 @@ def _likely(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    """The nodes of the pairs."""
-    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    """The nodes of the pairs, repeats included."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
 
 def _at(end: str, table: DataFrame) -> DataFrame:
@@ -221,11 +221,13 @@ def _whole_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame
     return texts.join(nodes.select("row", "node"), "row").mapInArrow(_sets(words), "node long, shingles array<long>")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _sets_of(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """All shingles of the wanted nodes, which may be repeated."""
+    return stored(_whole_sets(documents, stored(nodes.select("row", "node").join(wanted.distinct(), "node")), words))
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
-    pairs = stored(_still_possible(stored(pairs), nodes, percent))
-    compared = stored(nodes.select("row", "node").join(_ends(pairs), "node"))
-    sets = stored(_whole_sets(documents, compared, words))
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
     similar = _similar(overlap, F.size("shingles_a") + F.size("shingles_b"), percent)
     return stored(pairs.join(_at("a", sets), "a").join(_at("b", sets), "b").where(similar).select("a", "b"))
@@ -276,7 +278,7 @@ def _with_component(table: DataFrame, found: DataFrame, node: str = "node", name
     return table.join(found.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _pairs_around_centres(differences: DataFrame, percent: int) -> DataFrame:
+def _pairs_around_centres(differences: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes around one centre, in different components, that share early enough differences from it.
 
     Sets x and y differ in as many shingles as they differ from the centre in,
@@ -284,11 +286,13 @@ def _pairs_around_centres(differences: DataFrame, percent: int) -> DataFrame:
     similar to the centre and thus connected.  So one of a pair is outside the
     centre's component, and the other shares about half its differences or more:
     it needs only the rarer half of its entries.  Rare are those that few nodes
-    around the centre have.
+    around the centre have.  ``places`` has the component of each node and its
+    centre's (main).
     """
     whole, apart = 100 + percent, 100 - percent
-    open_centres = differences.where("component != main").select("centre").distinct()
-    entries = differences.join(open_centres, "centre").withColumn("d", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart")
+    open_centres = places.where("component != main").select("centre").distinct()
+    open_places = stored(places.join(open_centres, "centre").drop("centre"))
+    entries = differences.join(open_places, "node").withColumn("d", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart")
     held = entries.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held"))
     common_last = Window.partitionBy("node").orderBy(F.desc("held"), "shingle")
     entries = stored(entries.join(held, ["centre", "shingle"]).withColumn("rest", F.row_number().over(common_last)).where("held > 1"))
@@ -343,20 +347,22 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     shared = stored(entries.groupBy("shingle").count().where("count > 1").withColumnRenamed("count", "holders"))
     entries = stored(entries.join(shared, "shingle"))
     heads = stored(_heads(entries, percent))
-    links = _links(_nearby_pairs(heads), nodes, documents, words, percent)
+    pairs = stored(_still_possible(stored(_nearby_pairs(heads)), nodes, percent))
     centres = stored(_centres(heads))
-    grouped = centres.select("node").union(centres.select("centre")).distinct()
-    sets = stored(_whole_sets(documents, stored(nodes.select("row", "node").join(grouped, "node")), words))
+    sets = _sets_of(_ends(pairs).union(centres.select("node")).union(centres.select("centre")), nodes, documents, words)
+    links = _similar_pairs(pairs, sets, percent)
     differences = stored(_differences(centres, sets))
     central = differences.where((F.col("node") != F.col("centre")) & _close(F.size("apart"), F.col("n") + F.col("n_centre"), percent))
     links = links.union(central.select("node", "centre"))
     found = components(links)
-    around = _pairs_around_centres(_with_component(_with_component(differences, found), found, "centre", "main"), percent)
+    places = stored(_with_component(_with_component(differences.select("node", "centre"), found), found, "centre", "main"))
+    around = _pairs_around_centres(differences, places, percent)
     # A hashed component is not taken for a centre.
     group = F.coalesce("centre", F.xxhash64("component"))
-    grouped = _with_component(entries, found).join(differences.select("node", "centre"), "node", "left").withColumn("group", group)
+    grouped = _with_component(entries, found).join(places.select("node", "centre"), "node", "left").withColumn("group", group)
     links = links.union(_similar_around_centres(around, differences, percent))
-    links = links.union(_links(_product(grouped, percent, "group"), nodes, documents, words, percent))
+    pairs = stored(_still_possible(stored(_product(grouped, percent, "group")), nodes, percent))
+    links = links.union(_similar_pairs(pairs, _sets_of(_ends(pairs), nodes, documents, words), percent))
     linked = nodes.select("node", "smallest").join(components(links).withColumnRenamed("component", "head"), "node", "left").withColumn("head", F.coalesce("head", "node"))
     groups = linked.join(linked.groupBy("head").agg(F.min("smallest").alias("component")), "head").select("node", "component")
     return rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(groups, "node", "left").select(
