@@ -1,9 +1,12 @@
 """The pipeline's stages on the sample tables: every stage keeps the documents' columns and clean documents."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from tillroll.session import materialize
+from tillroll.session import checkpoint_root, few_tasks, materialize
 
 
 def test_stages_hand_on_documents(spark, sf001):
@@ -43,3 +46,23 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sf0001, tmp_
     assert ran == ["a", "bb", "ccc", "ccc"]
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert kept.count() == documents.where("doc_id % 2 > 0 and doc_id % 3 > 0 and doc_id % 4 > 0").count()
+
+
+def test_small_tables_between_the_steps_are_written_by_few_tasks(spark, sf0001):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    known = set(folder.rglob("part-*"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        corpus_pipeline.drop_shared_lines(spark, documents, sf0001)
+        corpus_pipeline.drop_near_copies(spark, documents, sf0001)
+        few = few_tasks(spark)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = Counter(path.parent for path in set(folder.rglob("part-*")) - known)
+    assert len(files) > 2
+    assert max(files.values()) <= few < 64

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import few_tasks, materialize
 from tillroll.sources.tables import read_table
 
 MIN_SITES = 10
@@ -43,6 +43,7 @@ def shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         lines.groupBy("key")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("sites"), F.min("doc_id").alias("first_doc"))
         .where(F.col("sites") >= (1 - MARGIN) * min_sites)
+        .repartition(few_tasks(documents.sparkSession))
     )
     certain = F.col("sites") > (1 + MARGIN) * min_sites
     near = spread.where(~certain)
@@ -53,10 +54,9 @@ def shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 def drop_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The documents with their columns, less shared lines, and ``removed_lines``, the number taken out."""
-    shared = materialize(shared_lines(documents, min_sites))
     hits = (
         _lines(documents)
-        .join(shared, "key")
+        .join(shared_lines(documents, min_sites), "key")
         .where(F.col("doc_id") != F.col("first_doc"))
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_digest
 
 from tillroll.llm.text_arrays import word_blocks
-from tillroll.session import materialize, stored
+from tillroll.session import few_tasks, materialize, stored
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -137,7 +137,7 @@ def components(links: DataFrame) -> DataFrame:
     written by as many tasks as the links need, and small ones are broadcast:
     a pass then takes a few tasks, not several shuffles of mostly empty partitions.
     """
-    edges = stored(links.union(links.select("b", "a")).distinct())
+    edges = stored(links.union(links.select("b", "a")).distinct().coalesce(few_tasks(links.sparkSession)))
     tasks = 1 + edges.count() // LINKS_PER_TASK
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
     before = None
@@ -165,7 +165,7 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     fingerprint, which also tells components without any id apart.
     """
     prints = materialize(documents.select("doc_id", _row().alias("row"), simhash("text", shingle_words).alias("print")))
-    nodes = materialize(prints.groupBy(F.col("print").alias("node")).agg(F.min("doc_id").alias("smallest")))
+    nodes = prints.groupBy(F.col("print").alias("node")).agg(F.min("doc_id").alias("smallest"))
     linked = components(link_fingerprints(nodes.select("node", F.col("node").alias("print")), radius)).withColumnRenamed("component", "head")
     members = nodes.join(linked, "node", "left").select(F.col("node").alias("print"), F.coalesce("head", "node").alias("head"), "smallest")
     groups = members.join(members.groupBy("head").agg(F.min("smallest").alias("component")), "head")

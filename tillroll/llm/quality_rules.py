@@ -31,6 +31,8 @@ from tillroll.sources.tables import read_table
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+#: Counting takes about 35 times the memory of a piece, so pieces are small.
+PIECE_BYTES = 1 << 18
 
 _SYMBOLS = ta.byte_flags("#*$%&|<>")
 _MARKS = ta.byte_flags("!?")
@@ -82,7 +84,7 @@ def _statistics_of(texts: ta.Texts) -> list[np.ndarray]:
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
 def text_statistics(text: pa.Array) -> pa.Array:
     """Counts over each whole text; see ``STATISTICS`` for their order."""
-    found = [_statistics_of(piece) for piece in ta.pieces(text)]
+    found = [_statistics_of(piece) for piece in ta.pieces(text, PIECE_BYTES)]
     columns = [np.concatenate([f[k] for f in found]).astype(np.int64) if found else np.zeros(0, np.int64) for k in range(len(STATISTICS))]
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(STATISTICS))
 
